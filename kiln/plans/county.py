@@ -64,6 +64,15 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame:
     return current_rows_of(read_table(spark, root, "county_records"))
 
 
+def county_current_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The current county table; with ``out`` it is also written there,
+    bucketed by key so later deliveries can be upserted (see :func:`upsert_into`)."""
+    cur = current_rows(spark, root)
+    if out:
+        write_current(cur, out)
+    return cur
+
+
 def write_current(current: DataFrame, path: str, buckets: int = 64) -> None:
     """Write a current table partitioned by a hash bucket of the key, so an upsert
     can rewrite only the buckets its arriving rows touch."""
