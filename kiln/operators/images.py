@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from kiln.functions.hashing import hash32
 from kiln.functions.pixels import bytes_to_ints, gray_bytes
 from kiln.operators.ranking import rank_by_hash
+from kiln.operators.splits import ratio_split
 from kiln.session import ship_package
 
 TRAIN_SHARD = "train-images-idx3-ubyte"
@@ -52,11 +53,8 @@ def normalized(pixels: Column, mean: float = TRAIN_MEAN, std: float = TRAIN_STD)
 
 def split_digits(valid: DataFrame, seed: int = 42, train_share: float = 0.9) -> DataFrame:
     """(image_id, split): test shard stays test; the train shard is cut by hash rank."""
-    train = valid.where(F.col("split") == "train").select("image_id").persist()
-    n = train.count()
-    n_train = int(np.floor(train_share * n))
-    ranked = rank_by_hash(train.withColumn("_h", hash32(seed, F.col("image_id"))), "_h", "image_id", n)
-    cut = ranked.select("image_id", F.when(F.col("rank") <= n_train, "train").otherwise("val").alias("split"))
+    train = valid.where(F.col("split") == "train")
+    cut = ratio_split(train, "image_id", [train_share, 1.0 - train_share], ["train", "val"], seed)
     test = valid.where(F.col("split") == "test").select("image_id", F.lit("test").alias("split"))
     return cut.unionByName(test)
 
@@ -194,23 +192,24 @@ SCORES = T.StructType([T.StructField(n, t) for n, t in [
     ("inter", T.LongType()), ("bce", T.DoubleType())]])
 
 
+def segmentation_counts(p: np.ndarray, y: np.ndarray) -> dict:
+    """Pixel counts and mean binary cross-entropy (logs floored at -100)."""
+    with np.errstate(divide="ignore"):
+        log_p = np.maximum(np.log(p), -100.0)
+        log_q = np.maximum(np.log(1.0 - p), -100.0)
+    bce = -(y * log_p + (1.0 - y) * log_q)
+    pred = p > 0.5
+    truth = y == 1.0
+    return {"pixels": int(len(p)), "pred_pos": int(pred.sum()), "true_pos": int(truth.sum()),
+            "inter": int((pred & truth).sum()), "bce": float(bce.mean())}
+
+
 @F.pandas_udf(SCORES)
 def standin_scores(image: pd.Series, mask: pd.Series, mask_channels: pd.Series) -> pd.DataFrame:
     """Counts and pixel cross-entropy of the stand-in probability p = 1 - G/255."""
-    out = {k: [] for k in ("pixels", "pred_pos", "true_pos", "inter", "bce")}
+    rows = []
     for img, msk, ch in zip(image, mask, mask_channels):
         green = np.frombuffer(img, dtype=np.uint8).reshape(-1, 3)[:, 1].astype(np.float64)
-        p = 1.0 - green / 255.0
         y = (gray_bytes(np.frombuffer(msk, dtype=np.uint8), int(ch)) >= 128).astype(np.float64)
-        with np.errstate(divide="ignore"):
-            log_p = np.maximum(np.log(p), -100.0)
-            log_q = np.maximum(np.log(1.0 - p), -100.0)
-        bce = -(y * log_p + (1.0 - y) * log_q)
-        pred = p > 0.5
-        truth = y == 1.0
-        out["pixels"].append(len(p))
-        out["pred_pos"].append(int(pred.sum()))
-        out["true_pos"].append(int(truth.sum()))
-        out["inter"].append(int((pred & truth).sum()))
-        out["bce"].append(float(bce.mean()))
-    return pd.DataFrame(out)
+        rows.append(segmentation_counts(1.0 - green / 255.0, y))
+    return pd.DataFrame(rows, columns=["pixels", "pred_pos", "true_pos", "inter", "bce"])

@@ -10,43 +10,64 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.session import ship_package
+
 METRIC_COLUMNS = ["n", "mse", "r2", "adj_r2", "baseline_mse"]
 
 
-def gram_sums(df: DataFrame, features: Sequence[str], target: str,
-              by: Sequence[str] = (), with_yy: bool = False) -> DataFrame:
-    """Sums of x_i*x_j (i <= j) and x_i*y with a leading constant column (and y*y)."""
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
-    y = F.col(target).cast("double")
-    aggs = []
-    for i in range(len(xs)):
-        for j in range(i, len(xs)):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"g_{i}_{j}"))
-        aggs.append(F.sum(xs[i] * y).alias(f"b_{i}"))
-    if with_yy:
-        aggs.append(F.sum(y * y).alias("yy"))
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
-def solve_gram(row, k: int) -> np.ndarray:
-    """Least-squares coefficients (intercept first) from one row of Gram sums."""
-    g = np.zeros((k, k))
-    b = np.zeros(k)
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = row[f"g_{i}_{j}"] or 0.0
-        b[i] = row[f"b_{i}"] or 0.0
+def gram_matrices(df: DataFrame, features: Sequence[str], target: str,
+                  by: str | None = None) -> dict:
+    """``A'A`` for ``A = [1, x_1..x_p, y]``, per value of the ``by`` column.
+
+    Each partition multiplies its Arrow batches with NumPy and emits one
+    partial matrix per group as (group, cell, value) rows; a grouped sum
+    combines the partials, so the driver receives (p+2)^2 numbers per group.
+    The result holds X'X (with the intercept), X'y and y'y.
+    """
+    ship_package(df.sparkSession)
+    cols = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)]
+    key = F.col(by).cast("long") if by else F.lit(0).cast("long")
+    prepared = df.select(key.alias("_g"), *cols, F.col(target).cast("double").alias("_y"))
+    k = len(features) + 2
+
+    def partial(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for g, part in pdf.groupby("_g", sort=False):
+                a = np.empty((len(part), k))
+                a[:, 0] = 1.0
+                a[:, 1:] = part.drop(columns="_g").to_numpy(dtype=np.float64)
+                m = a.T @ a
+                acc[g] = acc[g] + m if g in acc else m
+        for g, m in acc.items():
+            yield pd.DataFrame({"_g": np.full(k * k, g, dtype=np.int64),
+                                "cell": np.arange(k * k, dtype=np.int64), "v": m.reshape(-1)})
+
+    cells = prepared.mapInPandas(partial, "_g long, cell long, v double")
+    total = cells.groupBy("_g", "cell").agg(F.sum("v").alias("v")).collect()
+    out: dict = {}
+    for r in total:
+        out.setdefault(r["_g"], np.zeros(k * k))[r["cell"]] = r["v"]
+    return {g: m.reshape(k, k) for g, m in out.items()}
+
+
+def solve_normal_equations(m: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients (intercept first) from an ``A'A`` matrix."""
+    g, b = m[:-1, :-1], m[:-1, -1]
     beta, *_ = np.linalg.lstsq(g, b, rcond=None)
     return beta
 
 
 def fit_least_squares(df: DataFrame, features: Sequence[str], target: str) -> tuple[float, list[float]]:
     """Ordinary least squares with intercept: (intercept, coefficients)."""
-    row = gram_sums(df, features, target).collect()[0]
-    beta = solve_gram(row, len(features) + 1)
+    mats = gram_matrices(df, features, target)
+    if not mats:
+        raise ValueError("no rows to fit")
+    beta = solve_normal_equations(next(iter(mats.values())))
     return float(beta[0]), [float(v) for v in beta[1:]]
 
 

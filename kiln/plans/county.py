@@ -9,7 +9,6 @@ folder holding the Parquet tables, and return a DataFrame.
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Sequence
 
@@ -18,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.functions.hashing import hash32, unit_hash
+from kiln.functions.hashing import hash32
 from kiln.operators.latest import latest_per_key, merge_latest, nulls_lowest
 from kiln.operators.nn_columns import batch_norm_exprs, dense_exprs, relu_exprs
 from kiln.operators.prepare import (cleaned, fill_and_standardize, fit_column_stats,
                                     is_missing, mode_value, standardized_expr)
-from kiln.operators.ranking import rank_by_hash
+from kiln.operators.splits import nested_split, threshold_split
 from kiln.operators.regression import fit_least_squares, linear_expr, regression_metrics
 from kiln.operators.screening import SCREEN_COLUMNS, screen_features, selected_features
 from kiln.session import new_run_dir, read_table
@@ -108,10 +107,9 @@ def candidate_features(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name not in NON_FEATURES]
 
 
-def split_column(key: str = KEY, seed: int = SPLIT_SEED,
-                 train: float = 0.6, val: float = 0.8) -> Column:
-    u = unit_hash(seed, F.col(key))
-    return F.when(u < train, "train").when(u < val, "val").otherwise("test")
+def split_column(key: str = KEY, seed: int = SPLIT_SEED) -> Column:
+    """train below u = 0.6, val below 0.8, test above: the fitting jobs' split."""
+    return threshold_split(key, seed, [0.6, 0.8], ["train", "val", "test"])
 
 
 # ------------------------------------------------------------------- screening
@@ -133,15 +131,7 @@ def county_fill_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def county_split(spark: SparkSession, root: str) -> DataFrame:
     """Exact 60/20/20 train/val/test sizes by hash rank of the record id."""
-    rows = labelled(current_rows(spark, root)).select(KEY).persist()
-    n = rows.count()
-    test_size = math.ceil(0.2 * n)
-    val_size = math.ceil((n - test_size) * 0.25)
-    train_size = n - test_size - val_size
-    ranked = rank_by_hash(rows.withColumn("_h", hash32(SPLIT_SEED, F.col(KEY))), "_h", KEY, n)
-    split = (F.when(F.col("rank") <= train_size, "train")
-             .when(F.col("rank") <= train_size + val_size, "val").otherwise("test"))
-    return ranked.select(KEY, split.alias("split"))
+    return nested_split(labelled(current_rows(spark, root)), KEY, seed=SPLIT_SEED)
 
 
 def county_standardize(spark: SparkSession, root: str, stats_path: str | None = None) -> DataFrame:
@@ -201,7 +191,7 @@ def county_lasso_select(spark: SparkSession, root: str, folds: int = 5, n_alphas
     (in standardised units), whether it is kept, and the chosen penalty.
     """
     from kiln.operators.lasso import lasso_cv_from_gram
-    from kiln.operators.regression import gram_sums
+    from kiln.operators.regression import gram_matrices
     rows = labelled(current_rows(spark, root))
     cands = candidate_features(rows)
     rows = rows.persist()
@@ -209,8 +199,9 @@ def county_lasso_select(spark: SparkSession, root: str, folds: int = 5, n_alphas
     usable = [c for c in cands if stats[c].mean is not None]
     z = fill_and_standardize(rows, usable, stats, keep=[KEY, TARGET])
     z = z.withColumn("fold", F.pmod(hash32(seed, F.col(KEY)), F.lit(folds)).cast("int"))
-    per_fold = gram_sums(z, usable, TARGET, by=["fold"], with_yy=True)
-    result = lasso_cv_from_gram(per_fold.collect(), len(usable), n_alphas=n_alphas, eps=eps)
+    per_fold = gram_matrices(z, usable, TARGET, by="fold")
+    result = lasso_cv_from_gram([per_fold[f] for f in sorted(per_fold)], len(usable),
+                                n_alphas=n_alphas, eps=eps)
     out = [(c, float(result.coef[i]), bool(result.coef[i] != 0.0), float(result.alpha),
             float(result.cv_mse)) for i, c in enumerate(usable)]
     schema = "feature string, coef double, selected boolean, alpha double, cv_mse double"

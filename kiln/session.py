@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "4096")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", "8g")
     )
     for key, value in (extra or {}).items():
@@ -106,3 +107,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("kiln", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED[key] = zip_path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it.
+
+    Used where a long plan is reused several times: later stages start from
+    the written data (which survives the loss of executors) instead of
+    re-planning and re-running the whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
