@@ -77,6 +77,14 @@ def sample_smallest_hash(rows: DataFrame, key: str, fraction: float, seed: int =
     return ranked.where(F.col("rank") <= k).drop("_h", "rank")
 
 
+def smallest_hash_rows(rows: DataFrame, key: str, k: int, seed: int = 0) -> DataFrame:
+    """The ``k`` rows with the smallest hashes of their key (a repeatable sample of fixed size)."""
+    rows = rows.persist()
+    n = rows.count()
+    ranked = rank_by_hash(rows.withColumn("_h", hash32(seed, F.col(key))), "_h", key, n)
+    return ranked.where(F.col("rank") <= k).drop("_h", "rank")
+
+
 @functools.lru_cache(maxsize=4)
 def formula_weights(layers: tuple[int, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Stand-in weights W[L][o][i] = ((7o + 3i + 5L) mod 11 - 5)/16, b[o] = (o mod 3 - 1)/8."""

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,9 +122,12 @@ def tensor_rows(spark: SparkSession, model: str, arrays: Mapping[str, object],
         else:
             arr = np.asarray(value, dtype=np.float64)
             shape = [int(d) for d in arr.shape] or [1]
-            vals = [float(v) for v in arr.reshape(-1)]
+            vals = arr.reshape(-1)
         rows.append((model, version, created, tensor, shape, vals, tensor_names))
-    return spark.createDataFrame(rows, TENSOR_SCHEMA)
+    # Arrow carries large tensors without one Python object per value
+    frame = pd.DataFrame(rows, columns=TENSOR_SCHEMA.fieldNames())
+    frame["created_at"] = pd.to_datetime(frame["created_at"])
+    return spark.createDataFrame(frame, TENSOR_SCHEMA)
 
 
 def save_version(spark: SparkSession, path: str, model: str, arrays: Mapping[str, object],
