@@ -37,13 +37,22 @@ IDX_LABELS = 0x00000801      # unsigned bytes, one dimension
 IDX_CHUNK = 4096             # records per emitted batch
 
 
+def snake_case(name: str) -> str:
+    """``TARGET_deathRate`` -> ``target_death_rate``, ``PctNoHS18_24`` -> ``pct_no_hs18_24``."""
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name)
+    return re.sub(r"_+", "_", spaced).lower()
+
+
 def read_csv_table(spark: SparkSession, path: str, encoding: str = LATIN_1,
-                   schema: T.StructType | str | None = None) -> DataFrame:
-    """A CSV file with a header row; types inferred unless ``schema`` is given."""
+                   schema: T.StructType | str | None = None, snake_case_names: bool = False) -> DataFrame:
+    """A CSV file with a header row; types inferred unless ``schema`` is given.
+    With ``snake_case_names`` camel-case headers become the snake-case column
+    names the county jobs use."""
     reader = (spark.read.option("header", True).option("encoding", encoding)
               .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.toDF(*[snake_case(c) for c in df.columns]) if snake_case_names else df
 
 
 # ------------------------------------------------------------------ text lines

@@ -123,3 +123,14 @@ def test_scan_folders_decode_to_rgb_rows(spark, out_dir):
     msk = rows["train/mask/p1_vessel.png"]
     assert msk["channels"] == 1 and bytes(msk["data"]) == mask.tobytes()
     assert bytes(rows["test/image/p2_scan.png"]["data"]) == image[::-1].tobytes()
+
+
+def test_camel_case_headers_become_the_county_column_names(spark, out_dir):
+    path = os.path.join(out_dir, "cancer.csv")
+    with open(path, "w") as f:                            # an invented county row
+        f.write("avgAnnCount,TARGET_deathRate,PctNoHS18_24,popEst2015,Geography,binnedInc,PctBachDeg25_Over\n"
+                "120.0,164.9,11.5,50000,\"Marlowe County, Westland\",\"(42300, 44900]\",19.6\n")
+    df = files.read_csv_table(spark, path, snake_case_names=True)
+    assert df.columns == ["avg_ann_count", "target_death_rate", "pct_no_hs18_24", "pop_est2015", "geography",
+                          "binned_inc", "pct_bach_deg25_over"]
+    assert df.first()["target_death_rate"] == 164.9
