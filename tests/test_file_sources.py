@@ -134,3 +134,19 @@ def test_camel_case_headers_become_the_county_column_names(spark, out_dir):
     assert df.columns == ["avg_ann_count", "target_death_rate", "pct_no_hs18_24", "pop_est2015", "geography",
                           "binned_inc", "pct_bach_deg25_over"]
     assert df.first()["target_death_rate"] == 164.9
+
+
+def test_idx_digits_feed_the_digit_jobs(spark, out_dir):
+    from kiln.plans import digits
+
+    folder, root = os.path.join(out_dir, "raw"), os.path.join(out_dir, "tables")
+    os.makedirs(folder)
+    rng = np.random.default_rng(2)
+    for prefix, n in (("train", 10), ("t10k", 3)):
+        with open(os.path.join(folder, f"{prefix}-images-idx3-ubyte"), "wb") as f:
+            f.write(_idx(files.IDX_IMAGES, rng.integers(0, 256, (n, 28, 28), dtype=np.uint8)))
+        with open(os.path.join(folder, f"{prefix}-labels-idx1-ubyte"), "wb") as f:
+            f.write(_idx(files.IDX_LABELS, rng.integers(0, 10, n, dtype=np.uint8)))
+    files.read_idx_digits(spark, folder).write.parquet(os.path.join(root, "digit_images.parquet"))
+    counts = {r["split"]: r["count"] for r in digits.digit_split(spark, root).groupBy("split").count().collect()}
+    assert counts == {"train": 9, "val": 1, "test": 3}
