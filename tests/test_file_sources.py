@@ -150,3 +150,27 @@ def test_idx_digits_feed_the_digit_jobs(spark, out_dir):
     files.read_idx_digits(spark, folder).write.parquet(os.path.join(root, "digit_images.parquet"))
     counts = {r["split"]: r["count"] for r in digits.digit_split(spark, root).groupBy("split").count().collect()}
     assert counts == {"train": 9, "val": 1, "test": 3}
+
+
+def test_graph_text_files_feed_the_graph_jobs(spark, out_dir):
+    from kiln.plans import graphs
+
+    folder, root = os.path.join(out_dir, "raw"), os.path.join(out_dir, "tables")
+    os.makedirs(folder)
+    attrs = {n: [n + 0.5 * j for j in range(18)] for n in range(1, 6)}
+    node_labels = {1: 1, 2: 2, 3: 3, 4: 1, 5: 1}
+    parts = {"A": ["1, 2", "2, 1", "2, 3", "3, 2", "4, 5", "5, 4"],
+             "graph_indicator": ["1", "1", "1", "2", "2"], "graph_labels": ["3", "6"],
+             "node_attributes": [", ".join(str(v) for v in attrs[n]) for n in range(1, 6)],
+             "node_labels": [str(node_labels[n]) for n in range(1, 6)]}
+    for part, lines in parts.items():
+        with open(os.path.join(folder, f"TOY_{part}.txt"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    for name, df in files.read_graph_dataset(spark, folder, "TOY").items():
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
+    pooled = {r["graph_id"]: r for r in graphs.graph_sum_pool(spark, root).collect()}
+    for graph, members in ((1, [1, 2, 3]), (2, [4, 5])):
+        onehot = [sum(node_labels[n] == k for n in members) for k in (1, 2, 3)]
+        expected = list(np.sum([attrs[n] for n in members], axis=0)) + onehot
+        assert pooled[graph]["nodes"] == len(members)
+        np.testing.assert_allclose(pooled[graph]["pooled"], expected)
