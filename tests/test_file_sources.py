@@ -174,3 +174,23 @@ def test_graph_text_files_feed_the_graph_jobs(spark, out_dir):
         expected = list(np.sum([attrs[n] for n in members], axis=0)) + onehot
         assert pooled[graph]["nodes"] == len(members)
         np.testing.assert_allclose(pooled[graph]["pooled"], expected)
+
+
+def test_scan_folders_feed_the_pairing_job(spark, out_dir):
+    from kiln.plans import scans
+
+    folder, root = os.path.join(out_dir, "scans"), os.path.join(out_dir, "tables")
+    rng = np.random.default_rng(3)
+    for split, stems in (("train", ["a", "b"]), ("test", ["c"])):
+        for kind in ("image", "mask"):
+            os.makedirs(os.path.join(folder, split, kind))
+        for stem in stems:
+            _png(os.path.join(folder, split, "image", f"{stem}_scan.png"), rng.integers(0, 256, (8, 8, 3), dtype=np.uint8))
+            if stem != "b":                                 # one image without its mask
+                _png(os.path.join(folder, split, "mask", f"{stem}_vessel.png"),
+                     (rng.random((8, 8, 1)) > 0.5).astype(np.uint8) * 255)
+    files.read_scan_folder(spark, folder).write.parquet(os.path.join(root, "scan_files.parquet"))
+    pairs = sorted((r["split"], r["stem"]) for r in scans.scan_pairing(spark, root).collect())
+    assert pairs == [("test", "c"), ("train", "a")]
+    prepared = {r["stem"]: r for r in scans.scan_prepare(spark, root).collect()}
+    assert len(prepared["a"]["pixels"]) == 3 * 64 and len(prepared["a"]["mask"]) == 64
