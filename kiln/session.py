@@ -81,7 +81,7 @@ def read_table(spark: SparkSession, root: str, name: str):
     return spark.read.parquet(table_path(root, name))
 
 
-_SHIPPED: dict[int, str] = {}
+_SHIPPED: dict[str, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -91,7 +91,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))

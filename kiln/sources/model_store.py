@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,8 @@ TENSOR_SCHEMA = T.StructType([
     T.StructField("vals", T.ArrayType(T.DoubleType()), True),
     T.StructField("names", T.ArrayType(T.StringType()), True),
 ])
+ARROW_TYPES = (pa.string(), pa.string(), pa.timestamp("us", tz="UTC"), pa.string(), pa.list_(pa.int32()),
+               pa.list_(pa.float64()), pa.list_(pa.string()))
 
 
 class MissingTensorError(ValueError):
@@ -123,17 +126,36 @@ def tensor_rows(spark: SparkSession, model: str, arrays: Mapping[str, object],
             arr = np.asarray(value, dtype=np.float64)
             shape = [int(d) for d in arr.shape] or [1]
             vals = arr.reshape(-1)
-        rows.append((model, version, created, tensor, shape, vals, tensor_names))
-    # Arrow carries large tensors without one Python object per value
-    frame = pd.DataFrame(rows, columns=TENSOR_SCHEMA.fieldNames())
-    frame["created_at"] = pd.to_datetime(frame["created_at"])
-    return spark.createDataFrame(frame, TENSOR_SCHEMA)
+        rows.append((model, version, created.replace(tzinfo=dt.timezone.utc), tensor, shape, vals,
+                     tensor_names))
+    # An Arrow table carries large tensors without one Python object per value,
+    # and needs no session setting.
+    columns = [pa.array(list(col), type=kind) for col, kind in zip(zip(*rows), ARROW_TYPES)]
+    return spark.createDataFrame(pa.table(columns, names=TENSOR_SCHEMA.fieldNames()), TENSOR_SCHEMA)
+
+
+def unused_version(spark: SparkSession, path: str, model: str) -> str:
+    """The present second as a version, or the second after the newest saved one."""
+    version, _ = new_version()
+    try:
+        saved = spark.read.schema(TENSOR_SCHEMA).parquet(path)
+    except AnalysisException:  # nothing saved at this path yet
+        return version
+    newest = saved.where(F.col("model") == model).agg(F.max("version")).first()[0]
+    if newest is None or newest < version:
+        return version
+    after = dt.datetime.strptime(newest, "%Y%m%d_%H%M%S") + dt.timedelta(seconds=1)
+    return after.strftime("%Y%m%d_%H%M%S")
 
 
 def save_version(spark: SparkSession, path: str, model: str, arrays: Mapping[str, object],
                  names: Mapping[str, Sequence[str]] | None = None,
                  version: str | None = None) -> str:
-    """Append a new version of ``model`` to the tensor table at ``path``."""
-    df = tensor_rows(spark, model, arrays, names, version)
-    df.coalesce(1).write.mode("append").parquet(path)
-    return df.first()["version"]
+    """Append a new version of ``model`` to the tensor table at ``path``; returns the version.
+
+    Versions have a resolution of one second: a save in the second of an
+    earlier one takes the next free second.
+    """
+    version = version or unused_version(spark, path, model)
+    tensor_rows(spark, model, arrays, names, version).coalesce(1).write.mode("append").parquet(path)
+    return version

@@ -26,3 +26,16 @@ def test_missing_tensor_is_named(spark, out_dir):
     model_store.save_version(spark, path, "m", {"w": [1.0]}, version="20240101_000000")
     with pytest.raises(model_store.MissingTensorError, match="b, c"):
         model_store.load_latest(spark.read.parquet(path), "m", ["w", "b", "c"])
+
+
+def test_two_saves_in_one_second_get_two_versions(spark, out_dir):
+    path = out_dir + "/models"
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        versions = [model_store.save_version(spark, path, "m", {"w": [float(i)]}) for i in range(3)]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    assert len(set(versions)) == 3
+    loaded = model_store.load_latest(spark.read.parquet(path), "m", ["w"])
+    assert loaded.version == max(versions) == versions[-1]
+    assert loaded["w"].array().tolist() == [2.0]
