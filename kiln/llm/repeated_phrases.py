@@ -7,6 +7,7 @@ A passage is a run of windows of ``WINDOW`` words. Three steps find them in all
    mostly share their pick, which keeps this first shuffle small.
 2. The windows left are grouped by their own hash; those that start in a document with a smaller id
    are confirmed.
+   A text that an earlier document has whole is one passage and needs no windows.
 3. Documents are streamed in shards. The confirmed windows of a shard, merged into whole passages,
    are compiled into one Aho-Corasick automaton, which then locates every occurrence in the
    documents of the shard. An automaton is as large as a shard, whatever the size of the corpus.
@@ -99,10 +100,12 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text"):
             words, texts = split_words(part.column("text")), part.column("text").to_pylist()
             hashes, inside = words.grams(WINDOW)
-            marks, chosen, found = part.column("windows"), [], []
-            for i in np.flatnonzero(np.asarray(marks.is_valid())).tolist():
+            marks, whole = part.column("windows"), part.column("source").is_valid().to_numpy(zero_copy_only=False)
+            chosen, found = [], []
+            for i in np.flatnonzero(whole | np.asarray(marks.is_valid())).tolist():
                 a, b = words.firsts[i], words.firsts[i + 1] - WINDOW + 1
-                hit = np.isin(hashes[a:max(a, b)], np.asarray(marks[i].values).view(np.uint64))
+                hit = np.ones(max(0, b - a), bool) if whole[i] else np.isin(
+                    hashes[a:max(a, b)], np.asarray(marks[i].values).view(np.uint64))
                 chosen.append(i)
                 found.append(_passages(np.flatnonzero(hit)))
             removed = np.zeros(len(texts), np.int64)
@@ -118,7 +121,7 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         texts[i] = b"".join(raw[words.starts[a + s]:stops[e - 1] if e < b - a else words.ends[b - 1]]
                                             for s, e in zip(flips[::2], flips[1::2])).decode().rstrip(" \t\n\v\f\r")
             at = part.schema.get_field_index("text")
-            out = part.set_column(at, "text", pa.array(texts, part.schema.field("text").type)).drop_columns(["windows", "id"])
+            out = part.set_column(at, "text", pa.array(texts, part.schema.field("text").type)).drop_columns(["windows", "source", "id"])
             yield out.append_column("n_words", pa.array(np.diff(words.firsts))).append_column("n_removed", pa.array(removed))
 
 
@@ -134,20 +137,28 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ship_package(docs.sparkSession)
     own = {c: f"_{i}" for i, c in enumerate(docs.columns) if c != text_col}
     order = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
-    rows = docs.select(order.alias("id"), F.col(text_col).alias("text"), *(F.col(f"`{c}`").alias(n) for c, n in own.items()))
-    dealt = rows.repartition("id")  # both joins below read this one shuffle
+    rows = docs.select(order.alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("content"), *(F.col(f"`{c}`").alias(n) for c, n in own.items()))
+    # Both joins below read this one shuffle, as long as they take the same columns of it.
+    dealt = rows.repartition("id")
+
+    copies = rows.selectExpr("id as copy", "content as same", "first(id) over (partition by content order by id rows unbounded preceding) as source").where(
+        "source < copy").distinct()
+    # Compared by a condition that is no join key, so that the documents stay where they are.
+    is_copy = (F.col("id") == F.col("copy")) & (F.col("content").bitwiseXOR(F.col("same")) == 0)
 
     anchors = rows.select("id", "text").mapInArrow(_anchors, "id long, anchor long")
     shared = anchors.selectExpr(
         "id", "anchor", "lag(id) over (partition by anchor order by id) as before",
         "lead(id) over (partition by anchor order by id) as after").where("before <> id or after <> id")
     shared = shared.groupBy(F.col("id").alias("of")).agg(F.collect_list("anchor").alias("anchors"))
-    found = dealt.join(shared, F.col("id") == F.col("of")).select("id", "text", "anchors").mapInArrow(
-        _candidates, "id long, window long")
+    found = dealt.join(copies, is_copy, "left_anti").join(
+        shared, F.col("id") == F.col("of")).mapInArrow(_candidates, "id long, window long")
     first = found.selectExpr("id", "window", "first(id) over (partition by window order by id rows unbounded preceding) as source")
     known = first.where("source < id").groupBy(F.col("id").alias("of")).agg(F.collect_list("window").alias("windows"))
 
-    ready = dealt.join(known, F.col("id") == F.col("of"), "left").drop("of")
+    ready = dealt.join(known, F.col("id") == F.col("of"), "left").join(copies, is_copy, "left").drop(
+        "of", "copy", "same", "content")
     types = {n: docs.schema[c].dataType.simpleString() for c, n in own.items()}
     schema = ", ".join(["text string", *(f"{n} {t}" for n, t in types.items()), "n_words long, n_removed long"])
     out = ready.mapInArrow(_strip, schema)
