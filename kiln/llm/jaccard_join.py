@@ -8,7 +8,9 @@ The Jaccard distance obeys the triangle inequality, which is used at every level
 3. Unrelated texts are all at distance 1 from each other and from any pivot, so pivots alone can't
    part them. Each ring is therefore split into regions by content: the hash space is cut into more
    ranges than two linked sets can have differences, so they agree in one range at least. Regions
-   that share documents are joined into one.
+   that share documents are joined into one. Shingles that very many documents have (those of
+   licences or shared passages) are left out of both sets here: that adds no difference, and such
+   documents don't meet for them alone.
 4. Inside a region, documents become pivots with a ball of radius r = 1 - threshold around each. A
    document is compared with the pivots within 2r, and with those members of their balls whose
    distance to the pivot leaves a link possible.
@@ -33,7 +35,8 @@ from kiln.llm.words import mix, slices, split_words
 from kiln.session import cut_lineage, read_table, ship_package
 
 RING_RATIO = 1.5
-TILE_SHINGLES = 4_000_000
+TILE_SHINGLES = 2_000_000
+BUCKET_BITS = 22
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -66,22 +69,52 @@ def rings(percent: int) -> list[tuple[int, int, int]]:
         for _ in range(8):  # empty ranges say nothing, so there are as many more as are usual
             ranges = differences + 1 + weak
             usual = ranges * math.exp(-top / RING_RATIO / ranges)
-            weak = math.ceil(usual + 2 * math.sqrt(usual)) if top > 60 else 0
+            weak = math.ceil(usual + 4 * math.sqrt(usual)) if top > 60 else 0
         out.append((top, differences + 1 + weak, weak))
         top = max(top + 1, int(top * RING_RATIO))
     return out
 
 
-def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys such that two different sets with the wanted similarity share one at least."""
-    n, keys = len(shingles), []
+def bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def common_buckets(texts: DataFrame, words: int) -> np.ndarray:
+    """Marks hash buckets whose shingles stand out by their number of documents in some partition.
+
+    Which buckets are marked decides how much work is saved, never which documents are linked. The
+    marks have a fixed size and are sent to the tasks as bits.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, held, size = np.zeros(1 << BUCKET_BITS, np.int64), [], 0
+        for batch in batches:
+            for part in slices(batch, "text"):
+                held += map(bucket, shingle_sets(part.column("text"), words))
+                size = sum(map(len, held))
+                if size > 1 << BUCKET_BITS:
+                    total, held = total + np.bincount(np.concatenate(held), minlength=len(total)), []
+        if held:
+            total += np.bincount(np.concatenate(held), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total > 3 + total.mean() + 5 * total.mean() ** 0.5))], ["bucket"])
+
+    marks = np.zeros(1 << BUCKET_BITS, bool)
+    marks[[row[0] for row in texts.select("text").mapInArrow(count, "bucket long").distinct().collect()]] = True
+    return np.packbits(marks)
+
+
+def region_keys(shingles: np.ndarray, percent: int, n: int | None = None) -> np.ndarray:
+    """Keys such that two different sets with the wanted similarity share one at least.
+
+    ``n`` is the size of the set before common shingles were left out.
+    """
+    n, keys = n or len(shingles), []
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
     classes = rings(percent)
     ring = next(i for i, (top, _, _) in enumerate(classes) if n <= top)
     while ring == 0 or classes[ring - 1][0] < n * 100 // percent:
         top, ranges, weak = classes[ring]
         bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
-        cuts = np.concatenate(([0], np.searchsorted(shingles, bounds), [n]))
+        cuts = np.concatenate(([0], np.searchsorted(shingles, bounds), [len(shingles)]))
         held = np.diff(cuts) > 0
         sums = total[cuts[1:]] - total[cuts[:-1]]
         number = np.arange(ranges, dtype=np.uint64) + np.uint64(ring << 40)
@@ -156,10 +189,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     ship_package(docs.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.unpackbits(marks).astype(bool)
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = list(shingle_sets(part.column("text"), words))
-                keys = [region_keys(s, percent) if len(s) else s for s in sets]
+                keys = [region_keys(s[~common[bucket(s)]], percent, len(s)) if len(s) else s for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), signed([point(s) for s in sets]),
                      pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32),
@@ -169,6 +203,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    marks = common_buckets(rows, words)
     points = cut_lineage(rows.mapInArrow(describe, "id long, n long, point long, keys array<long>"))
     filled = points.where("n > 0")
     held = filled.select("point", F.explode("keys").alias("key"))
