@@ -1,16 +1,15 @@
 """Exact Jaccard join of documents on word n-grams, in the metric space of their shingle sets.
 
-The Jaccard distance obeys the triangle inequality, which is used at every level:
+The Jaccard distance obeys the triangle inequality, but unrelated texts are all at distance 1 from each
+other and from any pivot, so pivots alone can't part a corpus. The join therefore works in steps:
 
 1. Documents with equal sets are one point.
-2. The empty set is the first pivot. Its rings are size classes; a document whose partners may lie in
-   the next ring is replicated there.
-3. Unrelated texts are all at distance 1 from each other and from any pivot, so pivots alone can't
-   part them. Each ring is therefore split into regions by content: the hash space is cut into more
-   ranges than two linked sets can have differences, so they agree in one range at least. Regions
-   that share documents are joined into one. Shingles that very many documents have (those of
-   licences or shared passages) are left out of both sets here: that adds no difference, and such
-   documents don't meet for them alone.
+2. Each point shows a share of its shingles, the smallest hashes. Two linked points show a known number
+   of the same ones. A point that shows fewer shingles known elsewhere has no link and leaves here; so do
+   those that share a passage only. The others keep their rarest keys, enough for linked points to meet
+   in one at least.
+3. Points that meet form regions. Regions too large for one task are cut into blocks, and every two
+   blocks are joined.
 4. Inside a region, documents become pivots with a ball of radius r = 1 - threshold around each. A
    document is compared with the pivots within 2r, and with those members of their balls whose
    distance to the pivot leaves a link possible.
@@ -20,9 +19,7 @@ Sets are moved only for documents that share a region with another one.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -34,9 +31,7 @@ from kiln.llm.components import components
 from kiln.llm.words import mix, slices, split_words
 from kiln.session import cut_lineage, read_table, ship_package
 
-RING_RATIO = 1.5
 TILE_SHINGLES = 2_000_000
-BUCKET_BITS = 22
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -59,71 +54,18 @@ def signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
-@lru_cache(maxsize=None)
-def rings(percent: int) -> list[tuple[int, int, int]]:
-    """(largest size, number of ranges, weak ranges allowed) of each size class."""
-    out, top = [], 1
-    while top < 1 << 40:
-        differences = (100 - percent) * 2 * top // (100 + percent)
-        weak = 0
-        for _ in range(8):  # empty ranges say nothing, so there are as many more as are usual
-            ranges = differences + 1 + weak
-            usual = ranges * math.exp(-top / RING_RATIO / ranges)
-            weak = math.ceil(usual + 4 * math.sqrt(usual)) if top > 60 else 0
-        out.append((top, differences + 1 + weak, weak))
-        top = max(top + 1, int(top * RING_RATIO))
-    return out
+def shown(n: int, percent: int) -> int:
+    """How many of its ``n`` shingles, in the order of their hashes, a set shows.
 
-
-def bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-
-
-def common_buckets(texts: DataFrame, words: int) -> np.ndarray:
-    """Marks hash buckets whose shingles stand out by their number of documents in some partition.
-
-    Which buckets are marked decides how much work is saved, never which documents are linked. The
-    marks have a fixed size and are sent to the tasks as bits.
+    Linked sets have at least ``percent`` of either in common. If a set showed all but that many and
+    one more, it would show one common shingle; each further one shown is one more in common.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, held, size = np.zeros(1 << BUCKET_BITS, np.int64), [], 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                held += map(bucket, shingle_sets(part.column("text"), words))
-                size = sum(map(len, held))
-                if size > 1 << BUCKET_BITS:
-                    total, held = total + np.bincount(np.concatenate(held), minlength=len(total)), []
-        if held:
-            total += np.bincount(np.concatenate(held), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total > 3 + total.mean() + 5 * total.mean() ** 0.5))], ["bucket"])
-
-    marks = np.zeros(1 << BUCKET_BITS, bool)
-    marks[[row[0] for row in texts.select("text").mapInArrow(count, "bucket long").distinct().collect()]] = True
-    return np.packbits(marks)
+    return n - -(-percent * n // 100) + (100 - percent) * n // 200 + 1
 
 
-def region_keys(shingles: np.ndarray, percent: int, n: int | None = None) -> np.ndarray:
-    """Keys such that two different sets with the wanted similarity share one at least.
-
-    ``n`` is the size of the set before common shingles were left out.
-    """
-    n, keys = n or len(shingles), []
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
-    classes = rings(percent)
-    ring = next(i for i, (top, _, _) in enumerate(classes) if n <= top)
-    while ring == 0 or classes[ring - 1][0] < n * 100 // percent:
-        top, ranges, weak = classes[ring]
-        bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
-        cuts = np.concatenate(([0], np.searchsorted(shingles, bounds), [len(shingles)]))
-        held = np.diff(cuts) > 0
-        sums = total[cuts[1:]] - total[cuts[:-1]]
-        number = np.arange(ranges, dtype=np.uint64) + np.uint64(ring << 40)
-        found = mix(sums ^ mix(number))
-        keys.append(found[held] if ranges - held.sum() <= weak else found)
-        ring += 1
-        if classes[ring - 1][0] >= n * 100 // percent:
-            break
-    return np.concatenate(keys)
+def least_shared(n: str, percent: int) -> str:
+    """SQL for how many shown shingles a set of ``n`` shares with a linked one, whose size may be smaller."""
+    return f"({100 - percent} * (({percent} * {n} + 99) div 100) div 200 + 1)"
 
 
 def link_region(names: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -189,11 +131,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     ship_package(docs.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.unpackbits(marks).astype(bool)
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = list(shingle_sets(part.column("text"), words))
-                keys = [region_keys(s[~common[bucket(s)]], percent, len(s)) if len(s) else s for s in sets]
+                keys = [s[:shown(len(s), percent)] if len(s) else s for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), signed([point(s) for s in sets]),
                      pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32),
@@ -203,12 +144,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    marks = common_buckets(rows, words)
     points = cut_lineage(rows.mapInArrow(describe, "id long, n long, point long, keys array<long>"))
     filled = points.where("n > 0")
-    held = filled.select("point", F.explode("keys").alias("key"))
-    regions = held.selectExpr("key", "point", "first(point) over (partition by key order by point rows unbounded preceding) as least")
-    regions = components(regions.where("least <> point").select(F.col("point").alias("a"), F.col("least").alias("b")))
+    held = filled.groupBy("point", "n").agg(F.first("keys").alias("keys")).select("point", "n", F.explode("keys").alias("key"))
+    known = held.groupBy(F.col("key").alias("at")).agg(F.count(F.lit(1)).alias("points")).where("points > 1")
+    found = held.join(known, F.col("key") == F.col("at")).groupBy("point", "n").agg(
+        F.sort_array(F.collect_list(F.struct("points", "key"))).alias("keys"))
+    spare = F.size("keys") - F.expr(least_shared("n", percent)).cast("int")
+    meeting = cut_lineage(found.where(spare >= 0).select(
+        "point", F.explode(F.slice("keys", F.lit(1), spare + 1)["key"]).alias("key")))
+    least = meeting.groupBy(F.col("key").alias("at")).agg(F.min("point").alias("least"))
+    regions = components(meeting.join(least, F.col("key") == F.col("at")).select(F.col("point").alias("a"), F.col("least").alias("b")))
 
     # Regions too large for one task are cut into blocks, and every two blocks are joined.
     nodes = filled.groupBy("point").agg(F.min("id").alias("id"), F.first("n").alias("n"))
