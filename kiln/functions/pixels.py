@@ -33,20 +33,24 @@ def interpolation_matrix(size_in: int, size_out: int) -> np.ndarray:
     return m
 
 
-def resize_udf(height: int, width: int, size: int):
-    """A Pandas UDF enlarging (height x width) byte images to size x size floats."""
-    wy = interpolation_matrix(height, size)
-    wx = interpolation_matrix(width, size)
+def resize_udf(size: int):
+    """A Pandas UDF of (bytes, height, width) that scales images of any size to size x size floats.
 
+    An image without pixels gives NULL.
+    """
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def resize(data: pd.Series) -> pd.Series:
-        if len(data) == 0:
-            return pd.Series([], dtype=object)
-        imgs = np.stack([np.frombuffer(b, dtype=np.uint8) for b in data]).astype(np.float64)
-        imgs = imgs.reshape(-1, height, width)
-        out = np.einsum("yh,nhw,xw->nyx", wy, imgs, wx, optimize=True)
-        out = np.clip(out, 0.0, 255.0).astype(np.float32).reshape(len(data), -1)
-        return pd.Series(list(out))
+    def resize(data: pd.Series, height: pd.Series, width: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(data), dtype=object)
+        for (h, w), rows in data.groupby([height.to_numpy(), width.to_numpy()]).indices.items():
+            if h * w == 0:
+                continue
+            imgs = np.stack([np.frombuffer(data.iloc[i], dtype=np.uint8) for i in rows]).astype(np.float64)
+            scaled = np.einsum("yh,nhw,xw->nyx", interpolation_matrix(h, size), imgs.reshape(-1, h, w),
+                               interpolation_matrix(w, size), optimize=True)
+            scaled = np.clip(scaled, 0.0, 255.0).astype(np.float32).reshape(len(rows), -1)
+            for i, pixels in zip(rows, scaled):
+                out.iat[i] = pixels
+        return out
 
     return resize
 

@@ -17,14 +17,13 @@ from pyspark.sql import types as T
 
 
 def cleaned(col: str | Column) -> Column:
-    """The value as double, with NaN turned into NULL."""
+    """The value as double; NaN and text that is not a number turn into NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
 
 
 def is_missing(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | F.isnan(c.cast("double"))
+    return cleaned(col).isNull()
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:

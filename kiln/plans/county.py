@@ -81,14 +81,18 @@ def write_current(current: DataFrame, path: str, buckets: int = 64) -> None:
 
 def upsert_into(spark: SparkSession, path: str, arriving: DataFrame, out_path: str,
                 buckets: int = 64) -> None:
-    """Merge ``arriving`` rows into the current table at ``path``, writing the
-    touched buckets of the result to ``out_path`` (dynamic partition overwrite)."""
+    """Merge ``arriving`` rows into the current table at ``path`` and write it to ``out_path``.
+
+    Where both are the same folder, only the touched buckets are rewritten (dynamic partition
+    overwrite). ``buckets`` must be the number the table was written with."""
     arriving = arriving.withColumn("key_bucket", F.pmod(F.xxhash64(KEY), F.lit(buckets)))
     touched = arriving.select("key_bucket").distinct()
     existing = spark.read.parquet(path).join(touched, "key_bucket", "left_semi")
     merged = latest_per_key(existing.unionByName(arriving), [KEY],
                             current_order()).withColumn(
         "key_bucket", F.pmod(F.xxhash64(KEY), F.lit(buckets)))
+    if out_path != path:
+        merged = merged.unionByName(spark.read.parquet(path).join(touched, "key_bucket", "left_anti"))
     (merged.repartition("key_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("key_bucket").parquet(out_path))
 
@@ -280,19 +284,20 @@ def standardized_inputs(df: DataFrame, model: model_store.LoadedModel) -> list[C
             for i, c in enumerate(cols)]
 
 
-def linear_prediction(df: DataFrame, tensors: DataFrame) -> Column:
+def linear_prediction(df: DataFrame, tensors: DataFrame, version: str | None = None) -> Column:
     model = model_store.load_latest(tensors, LINEAR_MODEL,
-                                    ["features", "scaler_mean", "scaler_scale", "coef", "intercept"])
+                                    ["features", "scaler_mean", "scaler_scale", "coef", "intercept"], version)
     z = standardized_inputs(df, model)
     return linear_expr(model["intercept"].vals[0], model["coef"].vals, z)
 
 
-def mlp_prediction(df: DataFrame, tensors: DataFrame, batch_inputs: list[Column] | None = None) -> Column:
+def mlp_prediction(df: DataFrame, tensors: DataFrame, batch_inputs: list[Column] | None = None,
+                   version: str | None = None) -> Column:
     """One hidden layer (Linear, BatchNorm, ReLU) and a linear output, as columns."""
     model = model_store.load_latest(
         tensors, MLP_MODEL,
         ["features", "scaler_mean", "scaler_scale", "fc1.weight", "fc1.bias", "bn1.running_mean",
-         "bn1.running_var", "bn1.weight", "bn1.bias", "fc2.weight", "fc2.bias"])
+         "bn1.running_var", "bn1.weight", "bn1.bias", "fc2.weight", "fc2.bias"], version)
     z = batch_inputs if batch_inputs is not None else standardized_inputs(df, model)
     h = dense_exprs(model["fc1.weight"].array(), model["fc1.bias"].vals, z)
     b = batch_norm_exprs(h, model["bn1.running_mean"].vals, model["bn1.running_var"].vals,
@@ -305,25 +310,28 @@ def write_predictions(scored: DataFrame, originals: Sequence[str], path: str) ->
     scored.select(PREDICTED, *originals).write.mode("overwrite").parquet(path)
 
 
-def _score(spark: SparkSession, root: str, which: str, out: str | None) -> DataFrame:
+def _score(spark: SparkSession, root: str, which: str, out: str | None, version: str | None) -> DataFrame:
     records = read_table(spark, root, "county_records")
     tensors = read_table(spark, root, "model_tensors")
     rows = unlabelled(current_rows_of(records))
-    pred = linear_prediction(rows, tensors) if which == "linear" else mlp_prediction(rows, tensors)
+    pred = (linear_prediction(rows, tensors, version) if which == "linear"
+            else mlp_prediction(rows, tensors, version=version))
     scored = rows.withColumn(PREDICTED, pred)
     if out:
         write_predictions(scored, records.columns, out)
     return scored.select(KEY, PREDICTED)
 
 
-def county_linear_score(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Predict unlabelled current rows with the newest saved linear model."""
-    return _score(spark, root, "linear", out)
+def county_linear_score(spark: SparkSession, root: str, out: str | None = None,
+                        version: str | None = None) -> DataFrame:
+    """Predict unlabelled current rows with the newest saved linear model, or a chosen ``version``."""
+    return _score(spark, root, "linear", out, version)
 
 
-def county_mlp_score(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Predict unlabelled current rows with the newest saved feed-forward model."""
-    return _score(spark, root, "mlp", out)
+def county_mlp_score(spark: SparkSession, root: str, out: str | None = None,
+                     version: str | None = None) -> DataFrame:
+    """Predict unlabelled current rows with the newest saved feed-forward model, or a chosen ``version``."""
+    return _score(spark, root, "mlp", out, version)
 
 
 def county_mlp_score_batch_stats(spark: SparkSession, root: str) -> DataFrame:

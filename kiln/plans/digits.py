@@ -15,8 +15,6 @@ from kiln.operators import images as I
 from kiln.operators.classification import argmax, evaluate_scored, explode_scores, roc_points, softmax
 from kiln.session import read_table, ship_package
 
-SIDE = 28
-
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
     return I.valid_digits(read_table(spark, root, "digit_images"))
@@ -61,11 +59,10 @@ def digit_test_sample(spark: SparkSession, root: str, fraction: float = 0.1, see
 
 
 def digit_resize(spark: SparkSession, root: str, size: int = 32) -> DataFrame:
-    """Bilinear enlargement to size x size."""
+    """Every valid digit, whatever its stored size, scaled bilinearly to size x size."""
     ship_package(spark)
-    valid = _valid(spark, root).where((F.col("height") == SIDE) & (F.col("width") == SIDE))
-    return valid.select("image_id", F.lit(size).alias("size"),
-                        resize_udf(SIDE, SIDE, size)(F.col("pixels")).alias("pixels"))
+    return _valid(spark, root).select("image_id", F.lit(size).alias("size"),
+                                      resize_udf(size)("pixels", "height", "width").alias("pixels"))
 
 
 def score_dense(valid: DataFrame, params=None, mean: float = I.TRAIN_MEAN,

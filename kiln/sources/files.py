@@ -182,8 +182,8 @@ def _bgr_to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
 def read_scan_folder(spark: SparkSession, root: str) -> DataFrame:
     """``scan_files`` rows from ``root/{split}/{image|mask}/*``: path relative to
     ``root``, split, kind, size, channels, modification time and decoded bytes
-    (row-major, channels interleaved, RGB order). Undecodable files are dropped
-    by the image source."""
+    (row-major, channels interleaved, RGB order). Files that can't be decoded are
+    left out; :func:`unreadable_scans` lists them."""
     images = (spark.read.format("image").option("recursiveFileLookup", "true").option("dropInvalid", "true")
               .load(root).select("image.*", F.col("_metadata.file_modification_time").alias("modified_at")))
     base = root.rstrip("/") + "/"
@@ -193,3 +193,9 @@ def read_scan_folder(spark: SparkSession, root: str) -> DataFrame:
                          "height", "width", F.col("nChannels").alias("channels"), "modified_at",
                          _bgr_to_rgb(F.col("data"), F.col("nChannels")).alias("data")).where(
         F.col("kind").isin("image", "mask"))
+
+
+def unreadable_scans(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` of every file below ``root`` that can't be decoded as an image."""
+    return (spark.read.format("image").option("recursiveFileLookup", "true").load(root)
+            .where("image.height < 0").select(F.col("image.origin").alias("path")))

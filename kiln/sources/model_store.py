@@ -69,14 +69,13 @@ def latest_versions(tensors: DataFrame) -> DataFrame:
 def latest_tensors(tensors: DataFrame) -> DataFrame:
     """Every tensor of each model's newest version, exactly as stored."""
     newest = latest_versions(tensors)
-    return (distinct_tensors(tensors).join(F.broadcast(newest), ["model", "version"], "left_semi")
+    return (distinct_tensors(tensors).join(newest, ["model", "version"], "left_semi")
             .select("model", "version", "tensor", "shape", "vals", "names"))
 
 
 def describe_latest(tensors: DataFrame) -> DataFrame:
     """Per model: newest version, created_at, tensor count, value count, shape check."""
-    rows = distinct_tensors(tensors).join(F.broadcast(latest_versions(tensors)),
-                                          ["model", "version"], "left_semi")
+    rows = distinct_tensors(tensors).join(latest_versions(tensors), ["model", "version"], "left_semi")
     size = F.coalesce(F.size("vals"), F.lit(0))
     n_shape = F.aggregate("shape", F.lit(1).cast("long"), lambda acc, d: acc * d.cast("long"))
     ok = F.when(F.col("vals").isNull(), F.lit(True)).otherwise(F.size("vals") == n_shape)
@@ -87,11 +86,15 @@ def describe_latest(tensors: DataFrame) -> DataFrame:
                  F.min(ok.cast("int")).cast("boolean").alias("shapes_ok")))
 
 
-def load_latest(tensors: DataFrame, model: str, required: Sequence[str] = ()) -> LoadedModel:
-    """Collect the newest version of ``model``; fail naming missing required tensors."""
-    rows = (latest_tensors(tensors.where(F.col("model") == model))).collect()
+def load_latest(tensors: DataFrame, model: str, required: Sequence[str] = (),
+                version: str | None = None) -> LoadedModel:
+    """Collect the newest version of ``model``, or ``version``; fail naming missing required tensors."""
+    chosen = F.col("model") == model
+    if version is not None:
+        chosen &= F.col("version") == version
+    rows = latest_tensors(tensors.where(chosen)).collect()
     if not rows:
-        raise MissingTensorError(f"model {model!r} has no saved version")
+        raise MissingTensorError(f"model {model!r} has no saved version" + (f" {version}" if version else ""))
     version = rows[0]["version"]
     found = {r["tensor"]: Tensor(list(r["shape"]),
                                  None if r["vals"] is None else np.asarray(r["vals"], dtype=np.float64),

@@ -194,3 +194,11 @@ def test_scan_folders_feed_the_pairing_job(spark, out_dir):
     assert pairs == [("test", "c"), ("train", "a")]
     prepared = {r["stem"]: r for r in scans.scan_prepare(spark, root).collect()}
     assert len(prepared["a"]["pixels"]) == 3 * 64 and len(prepared["a"]["mask"]) == 64
+
+
+def test_files_that_are_no_images_are_listed(spark, out_dir):
+    os.makedirs(os.path.join(out_dir, "train", "image"))
+    with open(os.path.join(out_dir, "train", "image", "broken.png"), "wb") as f:
+        f.write(b"made up for the test, not an image")
+    assert files.read_scan_folder(spark, out_dir).count() == 0
+    assert [r["path"].rsplit("/", 1)[1] for r in files.unreadable_scans(spark, out_dir).collect()] == ["broken.png"]

@@ -27,7 +27,7 @@ def test_resize_matches_brute_force_and_keeps_constants(spark):
     rng = np.random.default_rng(0)
     imgs = [rng.integers(0, 256, size=(28, 28), dtype=np.uint8), np.full((28, 28), 77, dtype=np.uint8)]
     df = spark.createDataFrame([(i, bytearray(m.tobytes())) for i, m in enumerate(imgs)], "id long, px binary")
-    out = {r["id"]: np.array(r["p"]) for r in df.select("id", resize_udf(28, 28, 32)(F.col("px")).alias("p")).collect()}
+    out = {r["id"]: np.array(r["p"]) for r in df.select("id", resize_udf(32)("px", F.lit(28), F.lit(28)).alias("p")).collect()}
     assert np.allclose(out[0].reshape(32, 32), brute_bilinear(imgs[0].astype(float), 32), atol=1e-4)
     assert np.all(out[1] == 77.0)
     assert interpolation_matrix(28, 64).sum(axis=1) == pytest.approx(np.ones(64))
@@ -72,3 +72,10 @@ def test_dense_formula_weights():
 def test_scan_stem(spark):
     df = spark.createDataFrame([("train/image/a_1_scan.png",), ("test/mask/b_vessel.png",), ("x/y/plain.png",)], "p string")
     assert [r[0] for r in df.select(I.scan_stem(F.col("p"))).collect()] == ["a_1", "b", "plain.png"]
+
+
+def test_resize_takes_images_of_any_size(spark):
+    rows = [(1, bytes([9] * 6), 2, 3), (2, bytes(range(16)), 4, 4), (3, b"", 0, 4), (4, bytes([7] * 6), 2, 3)]
+    df = spark.createDataFrame(rows, "id int, px binary, h int, w int").coalesce(1)
+    out = {r["id"]: r["p"] for r in df.select("id", resize_udf(4)("px", "h", "w").alias("p")).collect()}
+    assert out == {1: [9.0] * 16, 2: [float(v) for v in range(16)], 3: None, 4: [7.0] * 16}

@@ -39,3 +39,12 @@ def test_two_saves_in_one_second_get_two_versions(spark, out_dir):
     loaded = model_store.load_latest(spark.read.parquet(path), "m", ["w"])
     assert loaded.version == max(versions) == versions[-1]
     assert loaded["w"].array().tolist() == [2.0]
+
+
+def test_a_chosen_version_is_loaded(spark, out_dir):
+    for version, value in (("20240101_000000", 1.0), ("20250101_000000", 2.0)):
+        model_store.save_version(spark, out_dir + "/m", "m", {"w": np.array([value])}, version=version)
+    tensors = spark.read.parquet(out_dir + "/m")
+    assert model_store.load_latest(tensors, "m", ["w"], version="20240101_000000")["w"].vals.tolist() == [1.0]
+    with pytest.raises(model_store.MissingTensorError, match="20230101"):
+        model_store.load_latest(tensors, "m", version="20230101_000000")

@@ -130,3 +130,17 @@ def test_mode_smallest_wins_tie(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "v string")
     assert prepare.mode_value(df, "v") == "a"
     assert prepare.mode_value(df.where("v is null"), "v") is None
+
+
+def test_text_that_is_no_number_counts_as_missing(spark):
+    df = spark.createDataFrame([("1.5",), ("n/a",), (None,), ("NaN",)], "x string")
+    assert [r["v"] for r in df.select(prepare.cleaned("x").alias("v")).collect()] == [1.5, None, None, None]
+    assert prepare.fit_column_stats(df, ["x"])["x"].present == 1
+
+
+def test_upsert_into_another_folder_writes_the_whole_table(spark, data_root, out_dir):
+    from kiln.plans import county
+
+    current = county.county_current_rows(spark, f"{data_root}/sf0.001", out=f"{out_dir}/a")
+    county.upsert_into(spark, f"{out_dir}/a", current.limit(3), f"{out_dir}/b")
+    assert spark.read.parquet(f"{out_dir}/b").count() == current.count()
