@@ -4,10 +4,11 @@ The Jaccard distance obeys the triangle inequality, but unrelated texts are all
 other and from any pivot, so pivots alone can't part a corpus. The join therefore works in steps:
 
 1. Documents with equal sets are one point.
-2. Each point shows a share of its shingles, the smallest hashes. Two linked points show a known number
-   of the same ones. A point that shows fewer shingles known elsewhere has no link and leaves here; so do
-   those that share a passage only. The others keep their rarest keys, enough for linked points to meet
-   in one at least.
+2. Linked points meet in one key at least. For thresholds from ``RANGE_PERCENT`` on, the hash space is cut
+   into more ranges than linked sets can have differences, so they agree in one range; each range holds
+   many shingles, so few other points do. Below, ranges would be too narrow to tell points apart: each
+   point shows a share of its shingles, of which linked points have a known number in common. A point
+   that shows fewer shingles known elsewhere leaves; the others keep their rarest ones as keys.
 3. Points that meet form regions. Regions too large for one task are cut into blocks, and every two
    blocks are joined.
 4. Inside a region, documents become pivots with a ball of radius r = 1 - threshold around each. A
@@ -19,7 +20,9 @@ Sets are moved only for documents that share a region with another one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -31,6 +34,8 @@ from kiln.llm.components import components
 from kiln.llm.words import mix, slices, split_words
 from kiln.session import cut_lineage, read_table, ship_package
 
+RING_RATIO = 1.5
+RANGE_PERCENT = 90
 TILE_SHINGLES = 2_000_000
 
 
@@ -54,6 +59,43 @@ def signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
+@lru_cache(maxsize=None)
+def rings(percent: int) -> list[tuple[int, int, int]]:
+    """(largest size, number of ranges, weak ranges allowed) of each size class."""
+    out, top = [], 1
+    while top < 1 << 40:
+        differences = (100 - percent) * 2 * top // (100 + percent)
+        weak = 0
+        for _ in range(8):  # empty ranges say nothing, so there are as many more as are usual
+            ranges = differences + 1 + weak
+            usual = ranges * math.exp(-top / RING_RATIO / ranges)
+            weak = math.ceil(usual + 2 * math.sqrt(usual)) if top > 60 else 0
+        out.append((top, differences + 1 + weak, weak))
+        top = max(top + 1, int(top * RING_RATIO))
+    return out
+
+
+def range_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """One key for the shingles in each range of hashes; linked sets agree in one range at least."""
+    n, keys = len(shingles), []
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)))
+    classes = rings(percent)
+    ring = next(i for i, (top, _, _) in enumerate(classes) if n <= top)
+    while ring == 0 or classes[ring - 1][0] < n * 100 // percent:
+        top, ranges, weak = classes[ring]
+        bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // ranges)
+        cuts = np.concatenate(([0], np.searchsorted(shingles, bounds), [n]))
+        held = np.diff(cuts) > 0
+        sums = total[cuts[1:]] - total[cuts[:-1]]
+        number = np.arange(ranges, dtype=np.uint64) + np.uint64(ring << 40)
+        found = mix(sums ^ mix(number))
+        keys.append(found[held] if ranges - held.sum() <= weak else found)
+        ring += 1
+        if classes[ring - 1][0] >= n * 100 // percent:
+            break
+    return np.concatenate(keys)
+
+
 def shown(n: int, percent: int) -> int:
     """How many of its ``n`` shingles, in the order of their hashes, a set shows.
 
@@ -117,6 +159,26 @@ def link_region(names: list[int], sets: list[np.ndarray], percent: int) -> list[
     return [(names[i], names[find(i)]) for i in range(len(sets)) if find(i) != i]
 
 
+def _range_meetings(points: DataFrame) -> DataFrame:
+    """Edges ``a, b`` that join all points with a range key in common."""
+    held = points.select("point", F.explode("keys").alias("key"))
+    return held.selectExpr(
+        "point as a", "first(point) over (partition by key order by point rows unbounded preceding) as b").where("a <> b")
+
+
+def _shingle_meetings(points: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a, b`` that join all points with one of their rarest shown shingles in common."""
+    held = points.groupBy("point", "n").agg(F.first("keys").alias("keys")).select("point", "n", F.explode("keys").alias("key"))
+    known = held.groupBy(F.col("key").alias("at")).agg(F.count(F.lit(1)).alias("points")).where("points > 1")
+    found = held.join(known, F.col("key") == F.col("at")).groupBy("point", "n").agg(
+        F.sort_array(F.collect_list(F.struct("points", "key"))).alias("keys"))
+    spare = F.size("keys") - F.expr(least_shared("n", percent)).cast("int")
+    meeting = cut_lineage(found.where(spare >= 0).select(
+        "point", F.explode(F.slice("keys", F.lit(1), spare + 1)["key"]).alias("key")))
+    least = meeting.groupBy(F.col("key").alias("at")).agg(F.min("point").alias("least"))
+    return meeting.join(least, F.col("key") == F.col("at")).select(F.col("point").alias("a"), F.col("least").alias("b"))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``id_col, n_shingles, component_id`` of every row of ``docs``.
@@ -134,7 +196,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = list(shingle_sets(part.column("text"), words))
-                keys = [s[:shown(len(s), percent)] if len(s) else s for s in sets]
+                keys = [s if not len(s) else range_keys(s, percent) if percent >= RANGE_PERCENT
+                        else s[:shown(len(s), percent)] for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), signed([point(s) for s in sets]),
                      pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32),
@@ -146,15 +209,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     points = cut_lineage(rows.mapInArrow(describe, "id long, n long, point long, keys array<long>"))
     filled = points.where("n > 0")
-    held = filled.groupBy("point", "n").agg(F.first("keys").alias("keys")).select("point", "n", F.explode("keys").alias("key"))
-    known = held.groupBy(F.col("key").alias("at")).agg(F.count(F.lit(1)).alias("points")).where("points > 1")
-    found = held.join(known, F.col("key") == F.col("at")).groupBy("point", "n").agg(
-        F.sort_array(F.collect_list(F.struct("points", "key"))).alias("keys"))
-    spare = F.size("keys") - F.expr(least_shared("n", percent)).cast("int")
-    meeting = cut_lineage(found.where(spare >= 0).select(
-        "point", F.explode(F.slice("keys", F.lit(1), spare + 1)["key"]).alias("key")))
-    least = meeting.groupBy(F.col("key").alias("at")).agg(F.min("point").alias("least"))
-    regions = components(meeting.join(least, F.col("key") == F.col("at")).select(F.col("point").alias("a"), F.col("least").alias("b")))
+    regions = components(_range_meetings(filled) if percent >= RANGE_PERCENT else _shingle_meetings(filled, percent))
 
     # Regions too large for one task are cut into blocks, and every two blocks are joined.
     nodes = filled.groupBy("point").agg(F.min("id").alias("id"), F.first("n").alias("n"))
