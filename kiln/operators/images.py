@@ -28,12 +28,13 @@ DENSE_LAYERS = [784, 512, 256, 128, 10]   # the dense digit classifier
 # ------------------------------------------------------------------ digits
 
 def checked_digits(images: DataFrame) -> DataFrame:
-    """De-duplicated digit rows with split and a rejection reason (NULL when valid)."""
-    rows = images.dropDuplicates(["image_id"])
+    """De-duplicated digit rows with split and a rejection reason (NULL when valid).
+
+    Rows are judged before repeats are dropped, so jobs that need no pixels don't shuffle them."""
     reason = (F.when(F.octet_length("pixels") != F.col("height") * F.col("width"), "pixels")
               .when(F.col("label").isNull() | ~F.col("label").between(0, 9), "label"))
     split = F.when(F.col("shard") == TRAIN_SHARD, "train").when(F.col("shard") == TEST_SHARD, "test")
-    return rows.withColumn("split", split).withColumn("reason", reason)
+    return images.withColumn("split", split).withColumn("reason", reason).dropDuplicates(["image_id"])
 
 
 def valid_digits(images: DataFrame) -> DataFrame:

@@ -79,3 +79,10 @@ def test_resize_takes_images_of_any_size(spark):
     df = spark.createDataFrame(rows, "id int, px binary, h int, w int").coalesce(1)
     out = {r["id"]: r["p"] for r in df.select("id", resize_udf(4)("px", "h", "w").alias("p")).collect()}
     assert out == {1: [9.0] * 16, 2: [float(v) for v in range(16)], 3: None, 4: [7.0] * 16}
+
+
+def test_splitting_digits_shuffles_no_pixels(spark, data_root):
+    digits = spark.read.parquet(f"{data_root}/sf0.001/digit_images.parquet")
+    plan = I.valid_digits(digits).select("image_id", "split")._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("pixels" in line for line in grouped)
