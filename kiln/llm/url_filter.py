@@ -16,7 +16,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,20 @@ from pyspark.sql import functions as F
 from kiln.session import read_table, ship_package
 
 BLOCK, ALLOW = "block", "allow"
+#: The number stored with a blocked label; site rules have 1 (block) or 0 (allow).
+LISTED = 2
 SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
-#: Labels of hosts that serve advertising, betting offers and link farms.
-BLOCKED_LABELS = ("ads-track", "cheap-pills", "free-bets", "spam-farm")
+
+
+def read_labels(lines: Iterable[str | None]) -> list[str]:
+    """The host labels of a block list: one a line, in any case; ``#`` starts a comment."""
+    labels = ((line or "").partition("#")[0].strip().strip(".").lower() for line in lines)
+    return list(dict.fromkeys(label for label in labels if label))
+
+
+def default_labels() -> list[str]:
+    """The labels of ``blocked_labels.txt``: advertising, adult, betting, pill and link-farm hosts."""
+    return read_labels(resources.files(__package__).joinpath("blocked_labels.txt").read_text("utf-8").splitlines())
 
 
 class DigestArray:
@@ -79,7 +91,7 @@ def _candidates(host: str, path: str, lengths: np.ndarray) -> list[str]:
     return sorted((c for c in out if "/" in c), key=len, reverse=True) + [label + "." for label in labels]
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_labels: tuple[str, ...] = (),
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_labels: Iterable[str] = (),
                id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """``id_col, host, path, rule, verdict, listed`` of every row.
 
@@ -92,12 +104,12 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_labels: tuple
     """
     spark = pages.sparkSession
     ship_package(spark)
-    entries = [*rules, *(label + "." for label in blocked_labels)]
+    kinds = {label + ".": LISTED for label in blocked_labels}
+    kinds |= {site: int(verdict == BLOCK) for site, verdict in rules.items()}
     name = f"url-digests-{uuid.uuid4().hex}"
     local = os.path.join(tempfile.mkdtemp(prefix="kiln-digests-"), name)
-    DigestArray.write(local, {entry: i for i, entry in enumerate(entries)})
+    DigestArray.write(local, kinds)
     spark.sparkContext.addFile(local)
-    verdicts = [rules.get(entry, BLOCK) for entry in entries]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = DigestArray(SparkFiles.get(name))
@@ -107,11 +119,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_labels: tuple
             hits = iter(known.find([c.encode() for cs in tried for c in cs]).tolist())
             rule, verdict, listed = [], [], []
             for cs in tried:
-                first = next((h for h in [next(hits) for _ in cs] if h >= 0), None)
-                site = first is not None and first < len(rules)
-                rule.append(entries[first] if site else None)
-                listed.append(entries[first] if first is not None and not site else None)
-                verdict.append(ALLOW if first is None else verdicts[first])
+                entry, kind = next(((c, h) for c, h in [(c, next(hits)) for c in cs] if h >= 0), (None, 0))
+                rule.append(None if kind == LISTED else entry)
+                listed.append(entry if kind == LISTED else None)
+                verdict.append(BLOCK if kind else ALLOW)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("host"), batch.column("path"),
                  *(pa.array(c, pa.string()) for c in (rule, verdict, listed))],
@@ -128,6 +139,12 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], blocked_labels: tuple
                                    "verdict string, listed string")
 
 
-def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each crawled page may be used, by the site rules and the blocked labels."""
-    return judge_urls(read_table(spark, root, "pages"), SITE_RULES, BLOCKED_LABELS)
+def page_verdicts(spark: SparkSession, root: str, block_list: str | None = None) -> DataFrame:
+    """Whether each crawled page may be used, by the site rules and the blocked labels.
+
+    ``block_list`` is a text file of host labels that Spark can read, see ``read_labels``; without
+    one, the list that comes with the library holds.
+    """
+    labels = default_labels() if block_list is None else read_labels(
+        row.value for row in spark.read.text(block_list).toLocalIterator())
+    return judge_urls(read_table(spark, root, "pages"), SITE_RULES, labels)

@@ -20,6 +20,22 @@ def test_longest_rule_wins_and_labels_block(spark):
     assert url_filter.judge_urls(pages.where("false"), url_filter.SITE_RULES).count() == 0
 
 
+def test_block_lists_cover_betting_and_adult_hosts_and_can_be_given(spark, tmp_path):
+    # Made-up hosts.
+    urls = ["http://m.casino-win.example.com/en/1", "http://Adult-X.example.com/", "http://a.casino/", "http://own-list.test/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    (tmp_path / "list.txt").write_text("# own\n\nOwn-List  # said twice\nown-list\n")
+
+    def listed(**options):
+        rows = url_filter.page_verdicts(spark, str(tmp_path), **options).orderBy("page_id").collect()
+        assert all((r.verdict == "block") == (r.listed is not None) for r in rows)
+        return [r.listed for r in rows]
+
+    assert listed() == ["casino-win.", "adult-x.", "casino.", None]
+    assert listed(block_list=str(tmp_path / "list.txt")) == [None, None, None, "own-list."]
+
+
 def test_equal_keys_are_told_apart_by_the_stored_text(tmp_path, monkeypatch):
     monkeypatch.setattr(url_filter.xxhash, "xxh64_intdigest", lambda raw: len(raw))
     url_filter.DigestArray.write(str(tmp_path / "d"), {"ab": 1, "cd": 2, "efg": 3})
