@@ -2,12 +2,14 @@
 
 Every run of ``GRAM`` words of every document is joined with the places it has in the licence
 templates. Matches of one notice lie on one diagonal (document position less template position);
-an added or missing word moves the rest to the next one. Matches are counted by diagonal,
-neighbouring diagonals are merged, and a span counts when it covers enough of its template.
+an added or missing word moves the rest to the next one. Matches are gathered by diagonal,
+neighbouring diagonals are merged, and a span counts when its matches cover enough words of its
+template, among them the names that tell the notice from those of other licences.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,23 +25,27 @@ MIN_COVER = 0.6
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices as projects put them into their files, each with its label.
+#: Notices as projects put them into their files, each with its label and the names, if any, that
+#: must stand in it unbroken: "Released under the BSD License" is no edited MIT notice.
 TEMPLATES = (
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache", "version 2"),
+    ("apache-2.0", "Licensed under the Apache License v2.0", "apache", "v2"),
+    ("apache-2.0", "Licensed under the Apache License 2.0", "apache", "license 2"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
                    "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3", "gnu general", "version 3"),
+    ("gpl-3.0", "licensed under the GNU General Public License v3", "gnu general", "v3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "by nc 4"),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "by sa 4"),
+    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License", "attribution 4"),
 )
 
 
@@ -62,33 +68,52 @@ def _places(words: str, phrase: str) -> Column:
     return F.when(F.array_contains(words, parts[0]), here).otherwise(F.array().cast("array<int>"))
 
 
+def _marks(first: int, count: int) -> range:
+    """Marks of ``count`` words from ``first`` on: 2i for word i, 2i + 1 for its standing right before the next."""
+    return range(2 * first, 2 * (first + count) - 1)
+
+
+def _name_marks(text: str, names: list[str]) -> list[int]:
+    """The marks of the first place of each name in a template."""
+    words = [w for w in re.split(NOT_WORD, text.lower()) if w]
+    parts = [name.split() for name in names]
+    return [m for p in parts for m in _marks(next(i for i in range(len(words)) if words[i:i + len(p)] == p), len(p))]
+
+
 def template_places(spark: SparkSession, templates=TEMPLATES) -> DataFrame:
-    """(template, label, size, hash, at) of every run of words of the templates."""
-    notices = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"))
-                        for i, (label, text) in enumerate(templates)))
-    rows = spark.range(1).select(F.inline(notices))
-    rows = rows.select("template", "label", words_of(F.col("text")).alias("words")).select("*", grams("words").alias("grams"))
-    return rows.select("template", "label", F.size("grams").alias("size"), F.posexplode("grams").alias("at", "hash"))
+    """(template, label, size in words, needed marks, hash, at) of every run of words of the templates."""
+    notices = F.array(*(F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(text).alias("text"),
+                                 F.array(*map(F.lit, _name_marks(text, names))).cast("array<int>").alias("needed"))
+                        for i, (label, text, *names) in enumerate(templates)))
+    rows = spark.range(1).select(F.inline(notices)).withColumn("words", words_of(F.col("text")))
+    return rows.select("template", "label", F.size("words").alias("size"), "needed",
+                       F.posexplode(grams("words")).alias("at", "hash"))
 
 
 def licence_spans(docs: DataFrame, templates=TEMPLATES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Verified spans: ``id, content, label, start, words, cover`` (positions in words, cover from 0 to 1)."""
+    """Verified spans: ``id, content, label, start, words, cover``.
+
+    ``start`` and ``words`` are positions and counts of words in the text, ``cover`` is the share of
+    the template's words that stand in matching runs.
+    """
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("content"),
                         words_of(F.col(text_col)).alias("words"))
     runs = words.select("id", "content", F.posexplode(grams("words")).alias("place", "hash"))
     # The templates are a fixed list, so their places can be sent to every executor.
     votes = (runs.join(F.broadcast(template_places(docs.sparkSession, templates)), "hash")
-             .select("id", "content", "template", "label", "size", "place", "at").distinct()
              .withColumn("diagonal", F.col("place") - F.col("at")))
-    lines = votes.groupBy("id", "content", "template", "label", "size", "diagonal").agg(
-        F.min("place").alias("start"), F.max("place").alias("stop"), F.count(F.lit(1)).alias("votes"))
+    notice = ["id", "content", "template", "label", "size", "needed"]
+    lines = votes.groupBy(*notice, "diagonal").agg(
+        F.min("place").alias("start"), F.max("place").alias("stop"), F.collect_set("at").alias("at"))
     order = Window.partitionBy("id", "content", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SLACK, F.lit(True))
     spans = (lines.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-             .groupBy("id", "content", "template", "label", "size", "span")
-             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("votes").alias("votes")))
-    cover = F.least(F.lit(1.0), F.col("votes") / F.greatest("size", F.col("stop") - F.col("start") + 1))
-    return (spans.withColumn("cover", cover).where(F.col("cover") >= MIN_COVER)
+             .groupBy(*notice, "span")
+             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.flatten(F.collect_set("at")).alias("at")))
+    marks = F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(2 * a, 2 * a + 2 * (GRAM - 1)))))
+    cover = F.size(F.filter("marks", lambda m: m % 2 == 0)) / F.col("size")
+    return (spans.withColumn("marks", marks).withColumn("cover", cover)
+            .where((F.col("cover") >= MIN_COVER) & (F.size(F.array_except("needed", "marks")) == 0))
             .select("id", "content", "label", "start", (F.col("stop") - F.col("start") + GRAM).alias("words"), "cover"))
 
 

@@ -97,10 +97,28 @@ def test_licence_phrases_and_edited_notices(documents):
     rows = {r.doc_id: r for r in license_scan.scan_licences(documents(texts)).collect()}
     assert (rows[0].n_base, rows[0].first_word, rows[0].last_word, rows[0].base_labels) == (3, 1, 7, "cc-by,reserved")
     assert [(rows[i].n_base, rows[i].first_word, rows[i].labels, rows[i].score) for i in (1, 2, 3)] == [(0, None, "", 0.0)] * 3
+    assert (rows[4].labels, rows[4].score) == ("apache-2.0", 1.0)
     full = license_scan.scan_licences(documents(["a. Licensed under the Apache License, Version 2.0"])).first()
     assert (full.labels, full.score) == ("apache-2.0", 1.0)
 
 
+def test_one_changed_word_keeps_a_notice_unless_it_names_another_licence(documents):
+    labels = {
+        "Licensed under the Apache Software License, Version 2.0": "apache-2.0",
+        "Licensed under Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Released under the BSD License": "",
+        "Released under the terms of the MIT License": "mit",
+        "licensed under the GNU General Public License, v3": "gpl,gpl-3.0",
+        "licensed under the GNU General Public License, version 2": "gpl",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by",
+        "Licensed under the CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+    }
+    rows = license_scan.scan_licences(documents(list(labels))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(labels.values())
+
+
 def test_bins_hold_no_conflict_and_every_byte(documents, odd_texts):
     docs = documents(odd_texts, sources=[f"s{i % 5}" if i % 7 else None for i in range(len(odd_texts))])
     rows = packing.pack_documents(docs, capacity=1000).collect()
