@@ -174,7 +174,11 @@ def copies_key(text: Column) -> Column:
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pack documents by their UTF-8 bytes, keeping sources and copies apart."""
+    """Pack documents by their UTF-8 bytes, keeping sources and copies apart.
+
+    Copies are texts that differ only in white space and the case of their letters. Texts with an
+    edited word count as unrelated, so remove near duplicates first where they must not meet.
+    """
     text = F.col("text")
     return pack(docs, F.octet_length(text), F.col("source"), copies_key(text), capacity)
 
