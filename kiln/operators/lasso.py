@@ -53,7 +53,8 @@ def _descend_batch(cxx: np.ndarray, cxy: np.ndarray, n: np.ndarray, alphas: np.n
     diag = np.einsum("fjj->fj", cxx)
     safe = np.where(diag > 0, diag, 1.0)
     thresh = n[:, None] * alphas[None, :]
-    scale = max(1.0, float(np.max(np.abs(cxy) / safe)))
+    spread = np.sqrt(safe / n[:, None])  # changes count in units of the target, whatever a column's unit
+    scale = float(np.max(np.abs(cxy) / (n[:, None] * spread), initial=0.0)) or 1.0
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
@@ -61,7 +62,7 @@ def _descend_batch(cxx: np.ndarray, cxy: np.ndarray, n: np.ndarray, alphas: np.n
                    + diag[:, None, j] * w[:, :, j])
             new = np.sign(rho) * np.maximum(np.abs(rho) - thresh, 0.0) / safe[:, None, j]
             new = np.where(diag[:, None, j] > 0, new, 0.0)
-            biggest = max(biggest, float(np.max(np.abs(new - w[:, :, j]))))
+            biggest = max(biggest, float(np.max(np.abs(new - w[:, :, j]) * spread[:, None, j])))
             w[:, :, j] = new
         if biggest < rel_tol * scale:
             break

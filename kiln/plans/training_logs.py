@@ -35,6 +35,11 @@ def epoch_metrics(spark: SparkSession, root: str) -> DataFrame:
     return trainlog.epoch_curves(_clean(spark, root)).select(*trainlog.CURVE_COLUMNS)
 
 
+def training_run_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Duration, trained and lost rows, throughput and point of divergence of every training run."""
+    return trainlog.run_costs(read_table(spark, root, "train_batches"))
+
+
 def _trials(spark: SparkSession, root: str, patience: int = 10) -> DataFrame:
     clean = _clean(spark, root).where(F.col("model").startswith("mlp"))
     return trainlog.early_stop(trainlog.epoch_curves(clean), trainlog.run_settings(clean), patience)

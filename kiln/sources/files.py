@@ -55,6 +55,16 @@ def read_csv_table(spark: SparkSession, path: str, encoding: str = LATIN_1,
     return df.toDF(*[snake_case(c) for c in df.columns]) if snake_case_names else df
 
 
+def read_text_table(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """A CSV file with a header row, every cell as the text that was delivered; an empty cell is null.
+
+    Nothing is guessed from the data, so the columns are the same for every delivery and the file is read once.
+    """
+    return (spark.read.option("header", True).option("encoding", encoding).option("quote", '"').option("escape", '"')
+            .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 # ------------------------------------------------------------------ text lines
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
