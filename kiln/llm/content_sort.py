@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.session import cut_lineage, read_table, ship_package
@@ -76,6 +76,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def normalised(text: Column) -> Column:
+    """The text with each run of ASCII white space as one space; a null text is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_RUN, " ")
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col, keep_id, group_size, kept, text_sha256``.
 
@@ -89,8 +94,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     spark = docs.sparkSession
     ship_package(spark)
-    norm = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), SPACE_RUN, " ")
-    keyed = docs.select(F.col(id_col).cast("long").alias("id"), norm.alias("norm"))
+    keyed = docs.select(F.col(id_col).cast("long").alias("id"), normalised(F.col(text_col)).alias("norm"))
     keyed = keyed.select("id", "norm", F.substring("norm", 1, PREFIX_CHARS).alias("prefix"),
                          F.xxhash64("norm").alias("hash"))
     last = F.col("id").asc_nulls_last()

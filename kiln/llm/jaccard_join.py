@@ -181,11 +181,13 @@ def _shingle_meetings(points: DataFrame, percent: int) -> DataFrame:
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``id_col, n_shingles, component_id`` of every row of ``docs``.
+    """``id_col, n_shingles, component_id, cluster, content`` of every row of ``docs``.
 
     Words are split at ASCII white space, with A-Z lower-cased. Two documents are linked when
     100 * shared shingles >= ``percent`` * all shingles of both (``percent`` from 51 to 100);
-    ``component_id`` is the smallest id that links reach, the row's own included. A text with fewer
+    ``component_id`` is the smallest id that links reach, the row's own included. Where rows with different texts
+    share an id, ``cluster`` still tells apart what links join, and ``content`` (``xxhash64`` of the text) the rows
+    with that id; ``cluster`` is null for a text that is linked with nothing because it is empty. A text with fewer
     words than a shingle is one shingle; a null text or one without words has none and is linked with
     nothing. Repeated rows are linked like other copies, an empty table gives an empty result, and
     further columns of ``docs`` are not read.
@@ -199,15 +201,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
                 keys = [s if not len(s) else range_keys(s, percent) if percent >= RANGE_PERCENT
                         else s[:shown(len(s), percent)] for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(s) for s in sets], pa.int64()), signed([point(s) for s in sets]),
+                    [part.column("id"), part.column("content"), pa.array([len(s) for s in sets], pa.int64()), signed([point(s) for s in sets]),
                      pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32),
-                                              signed(np.concatenate(keys)))], ["id", "n", "point", "keys"])
+                                              signed(np.concatenate(keys)))], ["id", "content", "n", "point", "keys"])
 
     def point(shingles: np.ndarray) -> int:
         return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    points = cut_lineage(rows.mapInArrow(describe, "id long, n long, point long, keys array<long>"))
+    points = cut_lineage(rows.withColumn("content", F.xxhash64("text")).mapInArrow(
+        describe, "id long, content long, n long, point long, keys array<long>"))
     filled = points.where("n > 0")
     regions = components(_range_meetings(filled) if percent >= RANGE_PERCENT else _shingle_meetings(filled, percent))
 
@@ -251,13 +254,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     joined = components(links)
     named = nodes.select("point", "id").join(joined, F.col("point") == F.col("node"))
     first = named.groupBy(F.col("component").alias("of")).agg(F.min("id").alias("first"))
-    named = named.join(first, F.col("component") == F.col("of")).select("point", "first")
+    named = named.join(first, F.col("component") == F.col("of")).select("point", "component", "first")
     alone = nodes.join(named, "point", "left").select(
-        F.col("point").alias("at"), F.coalesce("first", "id").alias("component_id"))
+        F.col("point").alias("at"), F.coalesce("first", "id").alias("component_id"),
+        F.coalesce("component", "point").alias("cluster"))
     return points.join(alone, (F.col("point") == F.col("at")) & (F.col("n") > 0), "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"),
+        "cluster", "content")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return similar_documents(read_table(spark, root, "documents"), words=3, percent=90)
+    return similar_documents(read_table(spark, root, "documents"), words=3, percent=90).drop("cluster", "content")

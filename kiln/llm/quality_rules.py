@@ -115,13 +115,16 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``docs`` without rejected documents, and without the lines above the limits in the others."""
     judged = (judge_documents(docs, host_col, text_col, host_col).where("kept")
-              .groupBy(F.col("host").alias("_host"), F.col("content").alias("_content"))
-              .agg(F.first("removed_lines").alias("_lines")))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    kept = docs.join(judged, F.col(host_col).cast("string").eqNullSafe(F.col("_host"))
-                     & (F.xxhash64(text) == F.col("_content")))
-    clean = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", line_hash(x))), "\n")
-    return kept.withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)
+              .groupBy(F.col("host").alias("on"), F.col("content").alias("at"))
+              .agg(F.first("removed_lines").alias("gone")))
+    own = {c: f"_{i}" for i, c in enumerate(docs.columns)}  # any name may be taken in docs
+    rows = docs.toDF(*own.values())
+    given, host = F.col(own[text_col]), F.col(own[host_col])
+    text = F.coalesce(given, F.lit(""))
+    kept = rows.join(judged, host.cast("string").eqNullSafe(F.col("on")) & (F.xxhash64(text) == F.col("at")))
+    clean = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("gone", line_hash(x))), "\n")
+    kept = kept.withColumn(own[text_col], F.when(F.col("gone").isNull(), given).otherwise(clean))
+    return kept.select(*(F.col(n).alias(c) for c, n in own.items()))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
