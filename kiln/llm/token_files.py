@@ -9,6 +9,7 @@ file gives any sequence, or any document by its start, without copying or parsin
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.words import Words, slices, split_words
+from kiln.llm.words import Words, cut_at_marks, slices, split_words
 from kiln.session import cut_lineage, new_run_dir, read_table, ship_package
 
 SEQUENCE_LENGTH = 2048
@@ -38,13 +39,21 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.full.encode_special_tokens = self.plain.encode_special_tokens = True
         # Words of the letters a-z pass both steps unchanged.
-        self.plain.normalizer = self.plain.pre_tokenizer = None
+        self.plain.normalizer, self.plain.pre_tokenizer = None, pre_tokenizers.WhitespaceSplit()
         self.size = self.full.get_vocab_size()
+        ending = json.loads(self.full.to_str())["model"].get("end_of_word_suffix")
+        self.closes = None  # whether an id ends a word, if the vocabulary says so
+        if ending:
+            self.closes = np.zeros(self.size, bool)
+            self.closes[[i for token, i in self.full.get_vocab().items() if token.endswith(ending)]] = True
+        # Where the vocabulary parts letters from punctuation anyway, words are cut there, so that fewer differ.
+        spans = [span for _, span in self.full.pre_tokenizer.pre_tokenize_str("ab,.c")] if self.full.pre_tokenizer else []
+        self.cuts = spans == [(0, 2), (2, 4), (4, 5)]
         self._clear()
 
     def _clear(self) -> None:
@@ -56,18 +65,27 @@ class WordEncoder:
         for encoder, chosen in ((self.plain, np.flatnonzero(plain)), (self.full, np.flatnonzero(~plain))):
             if not len(chosen):
                 continue
-            found = encoder.encode([words[i] for i in chosen], is_pretokenized=True, add_special_tokens=False)
-            count = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chosen))
+            given = [words[i] for i in chosen]
+            if encoder is self.plain and self.closes is not None:  # one text is encoded faster than many words
+                found = encoder.encode_batch_fast([" ".join(given)], add_special_tokens=False)[0]
+                ids = np.array(found.ids, np.int64)
+                count = np.diff(np.flatnonzero(self.closes[ids]), prepend=-1)
+            else:
+                found = encoder.encode(given, is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(found.ids, np.int64)
+                count = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chosen))
             first = len(self.ids) + np.cumsum(count) - count
             at = np.searchsorted(self.keys, hashes[chosen])
             self.keys = np.insert(self.keys, at, hashes[chosen])
             self.first, self.count = np.insert(self.first, at, first), np.insert(self.count, at, count)
-            self.ids = np.concatenate((self.ids, np.array(found.ids, np.int64)))
+            self.ids = np.concatenate((self.ids, ids))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
         if len(self.keys) > CACHED_WORDS:
             self._clear()
+        if self.cuts:
+            words = cut_at_marks(words)
         keys, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         new = ~np.isin(keys, self.keys, assume_unique=True) if len(self.keys) else np.ones(len(keys), bool)
         if new.any():

@@ -21,6 +21,12 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Kinds of bytes; letter and mark differ in bits that no other two kinds differ in.
+_OTHER, _LETTER, _MARK = 4, 1, 2
+_KIND = np.full(256, _OTHER, dtype=np.uint8)
+_KIND[list(SPACES)] = 0
+_KIND[97:123] = _LETTER
+_KIND[[i for i in range(33, 127) if not chr(i).isalnum() and chr(i) != "'"]] = _MARK
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -92,10 +98,29 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     edge[offs] = True
     starts = np.flatnonzero(inside & (edge[:-1] | np.concatenate(([True], ~inside[:-1]))))
     ends = np.flatnonzero(inside & (edge[1:] | np.concatenate((~inside[1:], [True])))) + 1
+    return Words(raw, starts, ends, _hashes(raw, starts, ends), np.searchsorted(starts, offs))
+
+
+def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of bytes."""
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODE[raw] * powers(_BASE, len(raw)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(raw))[starts])
-    return Words(raw, starts, ends, hashes, np.searchsorted(starts, offs))
+    return mix((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(raw))[starts])
+
+
+def cut_at_marks(words: Words) -> Words:
+    """Words of lower-case ASCII letters and punctuation, cut wherever one follows the other.
+
+    Words with an apostrophe, a digit, a capital or a character beyond ASCII stay whole.
+    """
+    kind = _KIND[words.data]
+    whole = np.concatenate(([0], np.cumsum(kind == _OTHER)))
+    cuts = np.flatnonzero((kind[1:] ^ kind[:-1]) == _LETTER ^ _MARK) + 1
+    at = np.searchsorted(words.starts, cuts, side="right") - 1
+    cuts = cuts[(whole[words.ends[at]] == whole[words.starts[at]]) & (cuts > words.starts[at])]
+    starts, ends = np.sort(np.concatenate((words.starts, cuts))), np.sort(np.concatenate((words.ends, cuts)))
+    more = np.searchsorted(cuts, np.append(words.starts, len(words.data)))
+    return Words(words.data, starts, ends, _hashes(words.data, starts, ends), words.firsts + more[words.firsts])
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
