@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import cut_lineage
+
 TARGET_BUCKET_ROWS = 1 << 20
 
 
@@ -63,3 +65,21 @@ def rank_within_groups(df: DataFrame, group: str, id_col: str, width: int = 1024
     """
     bucket = F.floor(F.col(id_col) / F.lit(width))
     return rank_by_buckets(df, [group], bucket, [F.col(id_col)], out)
+
+
+def rank_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "rank") -> DataFrame:
+    """Rank rows within ``by`` groups along columns of any type, text included.
+
+    Sampled splitters deal the rows over all tasks in order, so each task holds a stretch of the whole sort. The rows are
+    numbered once and written; how many of a group lie in earlier stretches then turns numbers into ranks.
+    Text compares by code point. ``by`` columns must not be null.
+    """
+    keys = [*by, *order]
+    placed = cut_lineage(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                         .withColumn("_place", F.monotonically_increasing_id()))
+    stretch = F.shiftright("_place", 33).alias("_stretch")
+    runs = placed.groupBy(*by, stretch).agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    before = Window.partitionBy(*by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*by, "_stretch", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (placed.withColumn("_stretch", stretch).join(runs, [*by, "_stretch"])
+            .withColumn(out, F.col("_place") + F.col("_shift")).drop("_place", "_stretch", "_shift"))

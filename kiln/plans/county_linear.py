@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from kiln.functions.hashing import hash32
 from kiln.operators.lasso import lasso_cv_from_gram
+from kiln.operators.least_squares import fit_coefficients
 from kiln.operators.masked_sums import MaskedSums, fit_linear, masked_sums, standardised
-from kiln.operators.prepare import cleaned
+from kiln.operators.prepare import cleaned, fill_and_standardize, fit_column_stats
 from kiln.operators.ranking import rank_by_hash
 from kiln.operators.regression import linear_expr
+from kiln.operators.screening import screen_features, selected_features
 from kiln.plans.county import KEY, SPLIT_SEED, TARGET, candidate_features, current_rows, labelled, model_inputs, split_column
 from kiln.session import cut_lineage, new_run_dir
 from kiln.sources import model_store
@@ -129,3 +131,32 @@ def reduced_prediction(df: DataFrame, model: model_store.LoadedModel) -> Column:
     reduced = [linear_expr(0.0, column, centred) for column in model["reduction"].array().T]
     scaled = [(x - float(m)) / float(s) for x, m, s in zip(reduced, model["scaler_mean"].vals, model["scaler_scale"].vals)]
     return linear_expr(model["intercept"].vals[0], model["coef"].vals, scaled)
+
+
+def training_inputs(spark: SparkSession, root: str, with_columns: dict[str, Column] | None = None) -> tuple[DataFrame, list[str]]:
+    """The linear job's training and validation rows, filled and standardised, with their features.
+
+    ``with_columns`` adds measures after screening; they are filled and scaled like the others.
+    """
+    rows = labelled(current_rows(spark, root))
+    rows = cut_lineage(rows.select(KEY, TARGET, *candidate_features(rows)))
+    features = [r["feature"] for r in selected_features(screen_features(rows, TARGET, candidate_features(rows)))]
+    if not features:
+        raise ValueError("no feature passed the screen; nothing to fit")
+    rows, features = rows.withColumns(with_columns or {}), [*features, *(with_columns or {})]
+    scaled = fill_and_standardize(rows, features, fit_column_stats(rows, features), keep=[KEY, TARGET])
+    return scaled.where(split_column() != "test"), features
+
+
+def coefficient_report(rows: DataFrame, features: list[str], target: str = TARGET) -> DataFrame:
+    """``feature, coef, std_error, t, p_value, vif`` of a linear fit on ``rows``; see :func:`fit_coefficients`."""
+    fit = fit_coefficients(rows, features, target)
+    columns = (fit.coef, fit.std_error, fit.t, fit.p_value, fit.vif)
+    found = [(name, *map(float, values)) for name, *values in zip(features, *columns)]
+    return rows.sparkSession.createDataFrame(
+        found, "feature string, coef double, std_error double, t double, p_value double, vif double")
+
+
+def county_coefficient_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each coefficient of the linear county model can be trusted."""
+    return coefficient_report(*training_inputs(spark, root))

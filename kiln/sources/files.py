@@ -20,10 +20,8 @@ file is read by a single task and no row is shuffled.
 
 from __future__ import annotations
 
-import gzip
 import os
 import re
-import struct
 
 import numpy as np
 import pandas as pd
@@ -31,10 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.sources.idx import read_idx
+
 LATIN_1 = "ISO-8859-1"
-IDX_IMAGES = 0x00000803      # unsigned bytes, three dimensions
-IDX_LABELS = 0x00000801      # unsigned bytes, one dimension
-IDX_CHUNK = 4096             # records per emitted batch
 
 
 def snake_case(name: str) -> str:
@@ -123,54 +120,13 @@ def read_graph_dataset(spark: SparkSession, folder: str, prefix: str, node_attri
 
 # ------------------------------------------------------------------ IDX files
 
-def _idx_payload(content: bytes, name: str) -> tuple[int, tuple[int, ...], memoryview]:
-    data = gzip.decompress(content) if name.endswith(".gz") else content
-    magic, = struct.unpack(">I", data[:4])
-    dims = magic & 0xFF
-    sizes = struct.unpack(f">{dims}I", data[4:4 + 4 * dims])
-    return magic, sizes, memoryview(data)[4 + 4 * dims:]
-
-
-def _idx_records(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = path.rsplit("/", 1)[-1]
-            magic, sizes, body = _idx_payload(content, name)
-            shard = name[:-3] if name.endswith(".gz") else name
-            n = sizes[0]
-            size = int(np.prod(sizes[1:])) if len(sizes) > 1 else 1
-            height, width = (sizes[1], sizes[2]) if magic == IDX_IMAGES else (None, None)
-            for start in range(0, n, IDX_CHUNK):
-                stop = min(n, start + IDX_CHUNK)
-                rows = range(start, stop)
-                if magic == IDX_IMAGES:
-                    payload = [bytes(body[i * size:(i + 1) * size]) for i in rows]
-                    yield pd.DataFrame({"shard": shard, "kind": "images", "ordinal": list(rows),
-                                        "height": height, "width": width, "pixels": payload, "label": None})
-                elif magic == IDX_LABELS:
-                    yield pd.DataFrame({"shard": shard, "kind": "labels", "ordinal": list(rows), "height": None,
-                                        "width": None, "pixels": None,
-                                        "label": np.frombuffer(body[start:stop], dtype=np.uint8).astype(int)})
-                else:
-                    raise ValueError(f"{path}: not an unsigned-byte IDX file of images or labels")
-
-
-IDX_SCHEMA = ("shard string, kind string, ordinal int, height int, width int, pixels binary, label int")
-
-
 def read_idx_digits(spark: SparkSession, path: str) -> DataFrame:
-    """Digit rows (image_id, shard, ordinal, height, width, pixels, label) from
-    IDX image and label files; an images file ``X-images-idx3-ubyte`` takes its
-    labels from ``X-labels-idx1-ubyte`` by record position. Each file is parsed
-    by one task and emitted in batches of ``IDX_CHUNK`` records."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = files.mapInPandas(_idx_records, IDX_SCHEMA)
-    images = records.where(F.col("kind") == "images").drop("kind", "label")
-    labels = (records.where(F.col("kind") == "labels")
-              .select(F.regexp_replace("shard", "labels-idx1", "images-idx3").alias("shard"), "ordinal", "label"))
-    joined = images.join(labels, ["shard", "ordinal"], "left")
-    return joined.select(F.xxhash64("shard", "ordinal").alias("image_id"), "shard", "ordinal", "height", "width",
-                         "pixels", "label")
+    """Digit rows (image_id, shard, ordinal, height, width, pixels, label) from IDX image and label files.
+
+    Every file is read by as many tasks as its size asks for; see :mod:`kiln.sources.idx`."""
+    return read_idx(spark, path).select(
+        F.xxhash64("shard", F.col("ordinal").cast("int")).alias("image_id"), "shard", F.col("ordinal").cast("int").alias("ordinal"),
+        "height", "width", "pixels", "label")
 
 
 # ------------------------------------------------------------------ image folders

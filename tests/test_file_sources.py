@@ -7,9 +7,10 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from kiln.sources import files
+from kiln.sources import files, idx
 
 
 def test_csv_keeps_quoted_commas_latin1_text_and_empty_cells(spark, out_dir):
@@ -74,11 +75,11 @@ def test_idx_images_and_labels_pair_by_position(spark, out_dir):
     train_labels = np.array([5, 0, 4, 1, 9, 2, 1], dtype=np.uint8)
     test = rng.integers(0, 256, (2, 3, 4), dtype=np.uint8)
     with open(os.path.join(folder, "train-images-idx3-ubyte"), "wb") as f:
-        f.write(_idx(files.IDX_IMAGES, train))
+        f.write(_idx(idx.IDX_IMAGES, train))
     with open(os.path.join(folder, "train-labels-idx1-ubyte.gz"), "wb") as f:
-        f.write(gzip.compress(_idx(files.IDX_LABELS, train_labels)))
+        f.write(gzip.compress(_idx(idx.IDX_LABELS, train_labels)))
     with open(os.path.join(folder, "t10k-images-idx3-ubyte"), "wb") as f:
-        f.write(_idx(files.IDX_IMAGES, test))           # no label file: labels stay missing
+        f.write(_idx(idx.IDX_IMAGES, test))           # no label file: labels stay missing
     rows = files.read_idx_digits(spark, folder).collect()
     assert len(rows) == 9 and len({r["image_id"] for r in rows}) == 9
     for r in rows:
@@ -144,9 +145,9 @@ def test_idx_digits_feed_the_digit_jobs(spark, out_dir):
     rng = np.random.default_rng(2)
     for prefix, n in (("train", 10), ("t10k", 3)):
         with open(os.path.join(folder, f"{prefix}-images-idx3-ubyte"), "wb") as f:
-            f.write(_idx(files.IDX_IMAGES, rng.integers(0, 256, (n, 28, 28), dtype=np.uint8)))
+            f.write(_idx(idx.IDX_IMAGES, rng.integers(0, 256, (n, 28, 28), dtype=np.uint8)))
         with open(os.path.join(folder, f"{prefix}-labels-idx1-ubyte"), "wb") as f:
-            f.write(_idx(files.IDX_LABELS, rng.integers(0, 10, n, dtype=np.uint8)))
+            f.write(_idx(idx.IDX_LABELS, rng.integers(0, 10, n, dtype=np.uint8)))
     files.read_idx_digits(spark, folder).write.parquet(os.path.join(root, "digit_images.parquet"))
     counts = {r["split"]: r["count"] for r in digits.digit_split(spark, root).groupBy("split").count().collect()}
     assert counts == {"train": 9, "val": 1, "test": 3}
@@ -202,3 +203,29 @@ def test_files_that_are_no_images_are_listed(spark, out_dir):
         f.write(b"made up for the test, not an image")
     assert files.read_scan_folder(spark, out_dir).count() == 0
     assert [r["path"].rsplit("/", 1)[1] for r in files.unreadable_scans(spark, out_dir).collect()] == ["broken.png"]
+
+
+def _write(path, magic, array, cut=None):
+    with open(path, "wb") as f:
+        f.write(_idx(magic, array)[:cut])
+    return str(path)
+
+
+def test_one_idx_file_is_read_by_many_tasks(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    n = 3 * (idx.TASK_BYTES // 784) + 17
+    pixels, labels = rng.integers(0, 256, (n, 28, 28), dtype=np.uint8), rng.integers(0, 10, n, dtype=np.uint8)
+    found = idx.read_idx(spark, _write(tmp_path / "a", idx.IDX_IMAGES, pixels), _write(tmp_path / "b", idx.IDX_LABELS, labels))
+    assert found.rdd.getNumPartitions() == 4
+    rows = found.selectExpr("ordinal", "label", "crc32(pixels) as crc").toPandas().sort_values("ordinal")
+    assert rows.ordinal.tolist() == list(range(n)) and rows.label.tolist() == labels.tolist()
+    assert rows.crc.tolist() == [zlib.crc32(p.tobytes()) for p in pixels]
+
+
+def test_idx_files_that_are_wrong_are_named(spark, tmp_path):
+    pixels, labels = np.zeros((5, 2, 2), np.uint8), np.zeros(4, np.uint8)
+    images = _write(tmp_path / "images", idx.IDX_IMAGES, pixels)
+    short, wrong = _write(tmp_path / "short", idx.IDX_IMAGES, pixels, -1), _write(tmp_path / "wrong", idx.IDX_LABELS, labels)
+    for args, message in (((short,), "short: 35 bytes"), ((wrong,), "wrong: the header"), ((images, wrong), "5 images.*4 labels")):
+        with pytest.raises(Exception, match=message):
+            idx.read_idx(spark, *args).collect()

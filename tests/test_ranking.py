@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.hashing import hash32, unit_hash
 from kiln.operators.latest import latest_per_key, nulls_lowest
-from kiln.operators.ranking import rank_by_hash, rank_within_groups
+from kiln.operators.ranking import rank_by_hash, rank_sorted, rank_within_groups
 from kiln.operators.running import running_totals
 from kiln.operators.splits import nested_sizes, nested_split, ratio_sizes
 
@@ -76,3 +76,14 @@ def test_latest_per_key_ignores_order_and_repeats(spark):
         results.append(sorted(tuple(r) for r in latest_per_key(df, ["key"], order).collect()))
     assert results[0] == results[1] == results[2]
     assert results[0] == [(1, 20, 3.0, "c"), (2, 5, 1.0, "x"), (3, 7, None, "only")]
+
+
+def test_text_is_ranked_as_sorted(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice("ab") if i % 3 else "a", rng.choice(["", "B", "a", "é", "a b", "\U0001F600", "\uffee"]) * rng.randint(0, 3), i)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, name string, i int").repartition(9)
+    found = {(r.g, r["rank"]): (r.name, r.i) for r in rank_sorted(df, ["g"], ["name", "i"]).collect()}
+    for g in "ab":
+        ordered = sorted((name, i) for at, name, i in rows if at == g)
+        assert [found[g, k + 1] for k in range(len(ordered))] == ordered
