@@ -5,6 +5,7 @@ and the fixed-weight dense classifier used to check scoring end to end.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from kiln.functions.hashing import hash32
 from kiln.functions.pixels import bytes_to_ints, gray_bytes
 from kiln.operators.ranking import rank_by_hash
 from kiln.operators.splits import ratio_split
-from kiln.session import ship_package
+from kiln.session import cut_lineage, ship_package
 
 TRAIN_SHARD = "train-images-idx3-ubyte"
 TEST_SHARD = "t10k-images-idx3-ubyte"
@@ -71,7 +72,7 @@ def epoch_batches(train_ids: DataFrame, n_rows: int, epochs: int = 10, batch_siz
 
 def sample_smallest_hash(rows: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:
     """Rows with the floor(fraction * n) smallest hashes of their key."""
-    rows = rows.persist()
+    rows = cut_lineage(rows)
     n = rows.count()
     k = int(np.floor(fraction * n))
     ranked = rank_by_hash(rows.withColumn("_h", hash32(seed, F.col(key))), "_h", key, n)
@@ -80,7 +81,7 @@ def sample_smallest_hash(rows: DataFrame, key: str, fraction: float, seed: int =
 
 def smallest_hash_rows(rows: DataFrame, key: str, k: int, seed: int = 0) -> DataFrame:
     """The ``k`` rows with the smallest hashes of their key (a repeatable sample of fixed size)."""
-    rows = rows.persist()
+    rows = cut_lineage(rows)
     n = rows.count()
     ranked = rank_by_hash(rows.withColumn("_h", hash32(seed, F.col(key))), "_h", key, n)
     return ranked.where(F.col("rank") <= k).drop("_h", "rank")
@@ -134,14 +135,21 @@ def scan_stem(path: Column) -> Column:
     return F.regexp_replace(name, "_[^_]*$", "")
 
 
-def scan_pairs(files: DataFrame) -> DataFrame:
-    """(split, stem, image_path, mask_path, kind-specific columns) for every
-    image with data and mask sharing split and stem; plus unpaired reports."""
-    tagged = files.withColumn("stem", scan_stem(F.col("path")))
-    images = tagged.where((F.col("kind") == "image") & (F.octet_length("data") > 0)).select(
-        "split", "stem", F.col("path").alias("image_path"))
-    masks = tagged.where(F.col("kind") == "mask").select("split", "stem", F.col("path").alias("mask_path"))
-    return images.join(masks, ["split", "stem"], "inner")
+SIZES = ("height", "width", "channels")
+
+
+def scan_pairs(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``split, stem, image_path, mask_path`` of every image with data and mask that share split and stem.
+
+    Further ``columns`` of both files follow, as ``image_<column>`` and ``mask_<column>``. Each file crosses one join.
+    """
+    def side(kind: str) -> DataFrame:
+        rows = files.where(F.col("kind") == kind)
+        rows = rows.where(F.octet_length("data") > 0) if kind == "image" else rows
+        return rows.select("split", scan_stem(F.col("path")).alias("stem"),
+                           *(F.col(c).alias(f"{kind}_{c}") for c in ("path", *columns)))
+
+    return side("image").join(side("mask"), ["split", "stem"])
 
 
 def unpaired_scans(files: DataFrame) -> DataFrame:
@@ -159,25 +167,14 @@ def unpaired_scans(files: DataFrame) -> DataFrame:
     return empty.unionByName(lone_images).unionByName(lone_masks)
 
 
-def paired_scan_data(files: DataFrame) -> DataFrame:
-    """Pairs with both files' sizes and bytes, ready for decoding."""
-    pairs = scan_pairs(files)
-    img = files.select(F.col("path").alias("image_path"), F.col("height").alias("h"),
-                       F.col("width").alias("w"), F.col("channels").alias("image_channels"),
-                       F.col("data").alias("image_data"))
-    msk = files.select(F.col("path").alias("mask_path"), F.col("height").alias("mask_h"),
-                       F.col("width").alias("mask_w"), F.col("channels").alias("mask_channels"),
-                       F.col("data").alias("mask_data"))
-    return pairs.join(img, "image_path").join(msk, "mask_path")
-
-
-def scan_problem(df: DataFrame) -> Column:
-    """Why a pair cannot be decoded, or NULL."""
-    return (F.when(F.octet_length("image_data") != F.col("h") * F.col("w") * 3, "image byte count")
-            .when(~F.col("mask_channels").isin(1, 3)
-                  | (F.octet_length("mask_data") != F.col("mask_h") * F.col("mask_w") * F.col("mask_channels")),
-                  "mask byte count")
-            .when((F.col("h") != F.col("mask_h")) | (F.col("w") != F.col("mask_w")), "size mismatch"))
+def scan_problem() -> Column:
+    """Why a pair with its sizes and data (see :func:`scan_pairs`) cannot be decoded, or NULL."""
+    def wrong(kind: str, channels: Column) -> Column:
+        return F.octet_length(f"{kind}_data") != F.col(f"{kind}_height") * F.col(f"{kind}_width") * channels
+
+    return (F.when(wrong("image", F.lit(3)), "image byte count")
+            .when(~F.col("mask_channels").isin(1, 3) | wrong("mask", F.col("mask_channels")), "mask byte count")
+            .when((F.col("image_height") != F.col("mask_height")) | (F.col("image_width") != F.col("mask_width")), "size mismatch"))
 
 
 PREPARED = T.StructType([T.StructField("pixels", T.ArrayType(T.FloatType())),

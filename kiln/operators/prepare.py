@@ -26,6 +26,11 @@ def is_missing(col: str | Column) -> Column:
     return cleaned(col).isNull()
 
 
+def one_hot(value: Column, width: int, first: int = 0) -> Column:
+    """``width`` numbers, 1 at the place of ``value`` counted from ``first`` and 0 elsewhere; a value out of range has no 1."""
+    return F.transform(F.sequence(F.lit(first), F.lit(first + width - 1)), lambda k: F.when(k == value, 1.0).otherwise(0.0))
+
+
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Numeric columns of ``df`` in schema order, minus ``exclude``."""
     skip = {c.lower() for c in exclude}

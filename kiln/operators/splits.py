@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.hashing import hash32, unit_hash
 from kiln.operators.ranking import rank_by_hash
+from kiln.session import cut_lineage
 
 
 def nested_sizes(n: int, test: float = 0.2, val: float = 0.2) -> tuple[int, int, int]:
@@ -47,7 +48,7 @@ def split_by_rank(df: DataFrame, key: str, seed: int, sizes: Sequence[int],
 def nested_split(df: DataFrame, key: str, seed: int = 100, test: float = 0.2,
                  val: float = 0.2) -> DataFrame:
     """Exact-size train/val/test split (60/20/20 by default)."""
-    keys = df.select(key).persist()
+    keys = cut_lineage(df.select(key))
     n = keys.count()
     return split_by_rank(keys, key, seed, nested_sizes(n, test, val), ["train", "val", "test"], n)
 
@@ -55,7 +56,7 @@ def nested_split(df: DataFrame, key: str, seed: int = 100, test: float = 0.2,
 def ratio_split(df: DataFrame, key: str, ratios: Sequence[float], names: Sequence[str],
                 seed: int = 42) -> DataFrame:
     """Exact-size split with floor(n*ratio) rows in each leading part."""
-    keys = df.select(key).persist()
+    keys = cut_lineage(df.select(key))
     n = keys.count()
     return split_by_rank(keys, key, seed, ratio_sizes(n, ratios), names, n)
 

@@ -24,8 +24,8 @@ from kiln.operators.prepare import (cleaned, fill_and_standardize, fit_column_st
                                     is_missing, mode_value, standardized_expr)
 from kiln.operators.splits import nested_split, threshold_split
 from kiln.operators.regression import fit_least_squares, linear_expr, regression_metrics
-from kiln.operators.screening import SCREEN_COLUMNS, screen_features, selected_features
-from kiln.session import new_run_dir, read_table
+from kiln.operators.screening import CORR_MIN, MISSING_MAX, P_MAX, SCREEN_COLUMNS, screen_features, selected_features
+from kiln.session import cut_lineage, new_run_dir, read_table, work_area
 from kiln.sources import model_store
 
 TARGET = "target_death_rate"
@@ -126,7 +126,7 @@ def county_feature_screen(spark: SparkSession, root: str) -> DataFrame:
 
 def county_fill_mode(spark: SparkSession, root: str) -> DataFrame:
     """binned_inc with missing values replaced by the most frequent value."""
-    cur = current_rows(spark, root).select(KEY, "binned_inc").persist()
+    cur = cut_lineage(current_rows(spark, root).select(KEY, "binned_inc"))
     mode = mode_value(cur, "binned_inc")
     out = cur.select(KEY, F.coalesce(F.col("binned_inc"), F.lit(mode).cast("string"))
                      .alias("binned_inc"))
@@ -143,7 +143,7 @@ def county_standardize(spark: SparkSession, root: str, stats_path: str | None =
 
     With ``stats_path`` the fitted means and scales are saved as a scaler model.
     """
-    cur = current_rows(spark, root).select(KEY, *MODEL_FEATURES).persist()
+    cur = cut_lineage(current_rows(spark, root).select(KEY, *MODEL_FEATURES))
     stats = fit_column_stats(cur, MODEL_FEATURES)
     if stats_path:
         model_store.save_version(
@@ -157,7 +157,7 @@ def county_standardize(spark: SparkSession, root: str, stats_path: str | None =
 
 def county_pca(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Projection on the top principal components of the mean-filled features."""
-    rows = labelled(current_rows(spark, root)).select(KEY, *MODEL_FEATURES).persist()
+    rows = cut_lineage(labelled(current_rows(spark, root)).select(KEY, *MODEL_FEATURES))
     stats = fit_column_stats(rows, MODEL_FEATURES)
     filled = rows.select(KEY, *[F.coalesce(cleaned(c), F.lit(stats[c].mean)).alias(c)
                                 for c in MODEL_FEATURES])
@@ -198,7 +198,7 @@ def county_lasso_select(spark: SparkSession, root: str, folds: int = 5, n_alphas
     from kiln.operators.regression import gram_matrices
     rows = labelled(current_rows(spark, root))
     cands = candidate_features(rows)
-    rows = rows.persist()
+    rows = cut_lineage(rows.select(KEY, TARGET, *cands))
     stats = fit_column_stats(rows, cands)
     usable = [c for c in cands if stats[c].mean is not None]
     z = fill_and_standardize(rows, usable, stats, keep=[KEY, TARGET])
@@ -217,9 +217,10 @@ def county_lasso_select(spark: SparkSession, root: str, folds: int = 5, n_alphas
 def _fit_linear_job(spark: SparkSession, root: str, holdout_stats: bool,
                     out: str | None) -> DataFrame:
     records = read_table(spark, root, "county_records")
-    rows = labelled(current_rows_of(records)).withColumn("split", split_column()).persist()
+    rows = labelled(current_rows_of(records))
+    rows = cut_lineage(rows.select(KEY, TARGET, split_column().alias("split"), *candidate_features(rows)))
     fit_rows = rows.where(F.col("split") != "test") if holdout_stats else rows
-    screen = screen_features(fit_rows, TARGET, candidate_features(rows)).persist()
+    screen = screen_features(fit_rows, TARGET, candidate_features(rows))
     chosen = selected_features(screen)
     if not chosen:
         raise ValueError("no feature passed the screen; nothing to fit")
@@ -238,6 +239,8 @@ def _fit_linear_job(spark: SparkSession, root: str, holdout_stats: bool,
         *[F.lit(counts.get(s, 0)).cast("long").alias(f"n_{s}") for s in ("train", "val", "test")],
         F.array(*[F.lit(f) for f in features]).alias("features"),
         "mse", "r2", "adj_r2", "baseline_mse")
+    # Runs without a folder of their own are logged together.
+    run_log = os.path.join(out, "run_log") if out else work_area(spark, "run_log", "county_linear")
     out = out or new_run_dir(spark, "county_linear_train")
     version = model_store.save_version(
         spark, os.path.join(out, "models"), LINEAR_MODEL,
@@ -246,10 +249,10 @@ def _fit_linear_job(spark: SparkSession, root: str, holdout_stats: bool,
         names={t: features for t in ("features", "scaler_mean", "scaler_scale", "coef")})
     test.select(KEY, TARGET, PREDICTED).write.mode("overwrite").parquet(
         os.path.join(out, "test_predictions"))
-    result = result.persist()
-    (result.withColumn("model", F.lit(LINEAR_MODEL)).withColumn("version", F.lit(version))
-     .withColumn("holdout_stats", F.lit(holdout_stats))
-     .coalesce(1).write.mode("append").parquet(os.path.join(out, "run_log")))
+    result = cut_lineage(result)
+    settings = {"model": LINEAR_MODEL, "version": version, "models": os.path.join(out, "models"), "holdout_stats": holdout_stats,
+                "missing_max": MISSING_MAX, "corr_min": CORR_MIN, "p_max": P_MAX, "split_seed": SPLIT_SEED}
+    result.withColumns({k: F.lit(v) for k, v in settings.items()}).coalesce(1).write.mode("append").parquet(run_log)
     return result
 
 
@@ -342,8 +345,9 @@ def county_mlp_score_batch_stats(spark: SparkSession, root: str) -> DataFrame:
     records = read_table(spark, root, "county_records")
     tensors = read_table(spark, root, "model_tensors")
     model = model_store.load_latest(tensors, MLP_MODEL, ["features"])
-    rows = unlabelled(current_rows_of(records)).persist()
+    rows = unlabelled(current_rows_of(records))
     cols = model_inputs(rows, model["features"].names)
+    rows = cut_lineage(rows.select(KEY, *cols))
     stats = fit_column_stats(rows, cols)
     empty = [c for c in cols if stats[c].rows > 0 and stats[c].present == 0]
     if empty:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kiln.functions.pixels import resize_udf
 from kiln.operators import images as I
 from kiln.operators.classification import argmax, evaluate_scored, explode_scores, roc_points, softmax
-from kiln.session import read_table, ship_package
+from kiln.session import cut_lineage, read_table, ship_package
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def digit_split(spark: SparkSession, root: str) -> DataFrame:
 def digit_epoch_batches(spark: SparkSession, root: str, epochs: int = 10,
                         batch_size: int = 128) -> DataFrame:
     """Mini-batch number of every training digit in every epoch."""
-    train = I.split_digits(_valid(spark, root)).where(F.col("split") == "train").select("image_id").persist()
+    train = cut_lineage(I.split_digits(_valid(spark, root)).where(F.col("split") == "train").select("image_id"))
     n = train.count()
     return I.epoch_batches(train, n, epochs, batch_size)
 
@@ -83,13 +83,13 @@ def digit_dense_score(spark: SparkSession, root: str) -> DataFrame:
 
 def digit_classifier_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, weighted and macro F1, cross-entropy, macro and micro AUC."""
-    scored = digit_dense_score(spark, root).persist()
+    scored = cut_lineage(digit_dense_score(spark, root).select("label", "logits", "probs", "prediction"))
     return evaluate_scored(scored, n_classes=10).select(
         "accuracy", "weighted_f1", "macro_f1", "cross_entropy", "macro_auc", "micro_auc")
 
 
 def digit_roc_curves(spark: SparkSession, root: str) -> DataFrame:
     """One-vs-rest ROC points per digit class."""
-    scored = digit_dense_score(spark, root).persist()
+    scored = cut_lineage(digit_dense_score(spark, root).select("label", "logits", "probs", "prediction"))
     pairs = explode_scores(scored, "label", "probs")
     return roc_points(pairs, ["class"]).select("class", "threshold", "fpr", "tpr")

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators.latest import latest_per_key
 from kiln.plans import county as C
 from kiln.session import new_run_dir, read_table
+from kiln.sources import model_store
 from kiln.streaming.sources import batch_log_path, run_available, stream_table
 
 
@@ -58,20 +60,32 @@ def county_current_rows_stream(spark: SparkSession, root: str, state: str | None
     return read_current(spark, sink)
 
 
+def _fixed_version(spark: SparkSession, tensors: DataFrame, path: str) -> str:
+    """The model version noted at ``path``; on the first run the newest one, which is then noted."""
+    try:
+        return spark.read.schema("version string").parquet(path).first()["version"]
+    except AnalysisException:  # nothing noted yet
+        version = model_store.load_latest(tensors, C.LINEAR_MODEL).version
+        spark.createDataFrame([(version,)], "version string").coalesce(1).write.parquet(path)
+        return version
+
+
 def county_score_stream(spark: SparkSession, root: str, state: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Predictions for records whose current row has no target, kept up to date.
 
-    The model is the newest saved linear model when the run starts. A later
-    delivery with a target supersedes an earlier prediction of its record.
+    The model is the newest saved linear model when the state folder is first used; a resumed run
+    keeps it, so that all predictions come from one model. A later delivery with a target supersedes an
+    earlier prediction of its record.
     """
     state = state or new_run_dir(spark, "county_score_stream")
     sink = os.path.join(state, "log")
     tensors = read_table(spark, root, "model_tensors")
+    version = _fixed_version(spark, tensors, os.path.join(state, "model"))
     records = stream_table(spark, root, "county_records", max_files_per_trigger)
 
     def with_prediction(latest: DataFrame) -> DataFrame:
-        pred = C.linear_prediction(latest, tensors)
+        pred = C.linear_prediction(latest, tensors, version)
         return latest.withColumn(C.PREDICTED, F.when(F.col(C.TARGET).isNull(), pred))
 
     run_available(records.writeStream.foreachBatch(_upsert_log_writer(sink, with_prediction)),

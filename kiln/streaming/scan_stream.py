@@ -33,7 +33,10 @@ def _pairs_stream(spark: SparkSession, root: str, max_files_per_trigger: int | N
 
 def scan_pairing_stream(spark: SparkSession, root: str, state: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every (split, stem) pair emitted so far; resumable with ``state``."""
+    """Every (split, stem) pair emitted so far; resumable with ``state``.
+
+    Files that still lack a partner at the end are written to ``unpaired`` in the state folder.
+    """
     state = state or new_run_dir(spark, "scan_pairing_stream")
     sink = os.path.join(state, "pairs")
 
@@ -42,7 +45,9 @@ def scan_pairing_stream(spark: SparkSession, root: str, state: str | None = None
 
     pairs = _pairs_stream(spark, root, max_files_per_trigger)
     run_available(pairs.writeStream.foreachBatch(write), os.path.join(state, "checkpoint"))
-    return read_pairs(spark, sink)
+    found = read_pairs(spark, sink)
+    unpaired_at_end(spark, root, found).write.mode("overwrite").parquet(os.path.join(state, "unpaired"))
+    return found
 
 
 def read_pairs(spark: SparkSession, sink: str) -> DataFrame:

@@ -65,6 +65,26 @@ def test_scan_pairing_stream_emits_each_pair_once(spark, odd):
     assert got == rows(scans.scan_pairing(spark, odd))
 
 
+def test_unpaired_scans_are_reported_at_the_end(spark, odd, out_dir):
+    scan_stream.scan_pairing_stream(spark, odd, state=out_dir)
+    paired = {p for r in scans.scan_pairing(spark, odd).collect() for p in (r.image_path, r.mask_path)}
+    every = {r.path for r in spark.read.parquet(os.path.join(odd, "scan_files.parquet")).select("path").collect()}
+    report = {r.path for r in spark.read.parquet(os.path.join(out_dir, "unpaired")).collect()}
+    assert report == every - paired
+
+
+def test_a_resumed_scoring_stream_keeps_its_model(spark, odd, out_dir):
+    state, tensors = os.path.join(out_dir, "state"), spark.read.parquet(os.path.join(odd, "model_tensors.parquet"))
+    oldest = tensors.where("model = 'linear_county'").agg(F.min("version")).first()[0]
+    for name, df in (("model_tensors", tensors.where(F.col("version") == oldest)),
+                     ("county_records", spark.read.parquet(os.path.join(odd, "county_records.parquet")))):
+        df.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    before = rows(county_streams.county_score_stream(spark, out_dir, state=state))
+    tensors.where(F.col("version") != oldest).write.mode("append").parquet(os.path.join(out_dir, "model_tensors.parquet"))
+    spark.read.parquet(os.path.join(odd, "county_records.parquet")).write.mode("append").parquet(os.path.join(out_dir, "county_records.parquet"))
+    assert rows(county_streams.county_score_stream(spark, out_dir, state=state)) == before
+
+
 def test_training_monitor_stream_matches_curves(spark, odd):
     logs = spark.read.parquet(os.path.join(odd, "train_batches.parquet"))
     root, out = resumed_stream(spark, logs, "train_batches", [F.desc("logged_at")],
