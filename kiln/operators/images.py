@@ -5,7 +5,7 @@ and the fixed-weight dense classifier used to check scoring end to end.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.hashing import hash32
-from kiln.functions.pixels import bytes_to_ints, gray_bytes
+from kiln.functions.pixels import bytes_to_ints, gray_bytes, interpolation_matrix
 from kiln.operators.ranking import rank_by_hash
 from kiln.operators.splits import ratio_split
 from kiln.session import cut_lineage, ship_package
@@ -193,6 +193,35 @@ def decode_pair(image: pd.Series, mask: pd.Series, mask_channels: pd.Series) ->
     return pd.DataFrame({"pixels": pixels, "mask": masks})
 
 
+TRAINING_SCAN = "split string, stem string, orientation int, size int, pixels array<float>, mask array<tinyint>"
+
+
+def training_scans(pairs: DataFrame, size: int, turned: Column) -> DataFrame:
+    """Pairs (see :func:`scan_pairs`, with sizes and data) as ``size`` x ``size`` training input.
+
+    Where ``turned`` is true a pair comes in eight orientations: orientation k is mirrored left to right from k = 4 on,
+    then turned clockwise by k mod 4 quarter turns. Pairs are decoded one at a time, so memory doesn't grow with ``size``.
+    """
+    ship_package(pairs.sparkSession)
+
+    def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                rows, columns = interpolation_matrix(r.image_height, size), interpolation_matrix(r.image_width, size)
+                image = np.frombuffer(r.image_data, np.uint8).reshape(r.image_height, r.image_width, 3).astype(np.float64)
+                gray = gray_bytes(np.frombuffer(r.mask_data, np.uint8), int(r.mask_channels)).reshape(r.image_height, r.image_width)
+                planes = np.stack([rows @ plane @ columns.T for plane in (*np.moveaxis(image, 2, 0), gray.astype(np.float64))])
+                out = []
+                for k in range(8 if r.turned else 1):
+                    turned = np.rot90(planes[:, :, ::-1] if k >= 4 else planes, -(k % 4), axes=(1, 2))
+                    out.append((r.split, r.stem, k, size, (turned[:3] / 255).astype(np.float32).reshape(-1),
+                                (turned[3] > 127.5).astype(np.int8).reshape(-1)))
+                yield pd.DataFrame(out, columns=["split", "stem", "orientation", "size", "pixels", "mask"])
+
+    needed = ["split", "stem", "image_height", "image_width", "image_data", "mask_channels", "mask_data"]
+    return pairs.select(*needed, turned.alias("turned")).mapInPandas(prepare, TRAINING_SCAN)
+
+
 SCORES = T.StructType([T.StructField(n, t) for n, t in [
     ("pixels", T.LongType()), ("pred_pos", T.LongType()), ("true_pos", T.LongType()),
     ("inter", T.LongType()), ("bce", T.DoubleType())]])

@@ -74,20 +74,27 @@ class MaskedSums:
     def mean(self, a: np.ndarray) -> np.ndarray:
         return self.cells[0] @ a / self.n
 
-    def select(self, missing_max: float = MISSING_MAX, corr_min: float = CORR_MIN, p_max: float = P_MAX) -> list[int]:
-        """Measures that pass the screen, by correlation with the target from high to low, ties by name."""
+    def screen(self, missing_max: float = MISSING_MAX, p_max: float = P_MAX) -> list[tuple[int, float]]:
+        """(measure, correlation with the target) of measures with few missing cells and a sure correlation.
+
+        From the highest correlation to the lowest, ties by name.
+        """
         p, filled, target = len(self.names), self.filled(), self.target()
         missing = 1 - self.cells[0, 1 + p:1 + 2 * p] / self.n
         spread = np.einsum("ij,ij->j", filled, (self.cells / self.n) @ filled)
         against, own = self.covariance(filled, target), float(self.covariance(target, target))
-        chosen = []
+        found = []
         for i, name in enumerate(self.names):
             if missing[i] < missing_max and spread[i] > 1e-12 * self.units[i] ** 2 and own > 0:
                 r = float(np.clip(against[i] / np.sqrt(spread[i] * own), -1, 1))
                 chance = correlation_p_value(r, self.n)
-                if abs(r) >= corr_min and chance is not None and chance < p_max:
-                    chosen.append((-r, name, i))
-        return [i for _, _, i in sorted(chosen)]
+                if chance is not None and chance < p_max:
+                    found.append((-r, name, i))
+        return [(i, -r) for r, _, i in sorted(found)]
+
+    def select(self, corr_min: float = CORR_MIN) -> list[int]:
+        """Measures that pass the screen and go with the target well enough."""
+        return [i for i, r in self.screen() if abs(r) >= corr_min]
 
 
 @dataclass(frozen=True)

@@ -9,19 +9,22 @@ import os
 from itertools import accumulate
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.hashing import hash32
 from kiln.operators.lasso import lasso_cv_from_gram
 from kiln.operators.least_squares import fit_coefficients
-from kiln.operators.masked_sums import MaskedSums, fit_linear, masked_sums, standardised
+from kiln.operators.masked_sums import LinearFit, MaskedSums, fit_linear, masked_sums, standardised
 from kiln.operators.prepare import cleaned, fill_and_standardize, fit_column_stats
 from kiln.operators.ranking import rank_by_hash
 from kiln.operators.regression import linear_expr
 from kiln.operators.screening import screen_features, selected_features
-from kiln.plans.county import KEY, SPLIT_SEED, TARGET, candidate_features, current_rows, labelled, model_inputs, split_column
-from kiln.session import cut_lineage, new_run_dir
+from kiln.plans.county import (KEY, LINEAR_MODEL, PREDICTED, SPLIT_SEED, TARGET, candidate_features, current_rows, current_rows_of,
+                               labelled, linear_prediction, model_inputs, split_column, unlabelled, write_predictions)
+from kiln.plans.county_models import SCALER, saved_regressors, squared_errors
+from kiln.session import cut_lineage, new_run_dir, read_table, work_area
 from kiln.sources import model_store
 
 SPLITS = ("train", "val", "test")
@@ -117,6 +120,118 @@ def county_linear_train_reduced(spark: SparkSession, root: str, k: int = 2, fold
     return spark.createDataFrame(result, "method string, features array<string>, mse double, r2 double, adj_r2 double")
 
 
+def _sums_by_split(rows: DataFrame) -> tuple[dict[str, MaskedSums | None], MaskedSums | None]:
+    """Sums of the candidate measures over each part of the split of labelled rows, and over all of them."""
+    names = candidate_features(rows)
+    part = sum((F.when(split_column() == s, i).otherwise(0) for i, s in enumerate(SPLITS)), F.lit(0))
+    sums = masked_sums(cut_lineage(rows.select(TARGET, part.alias("part"), *names)), names, TARGET, "part")
+    return {s: sums.get(i) for i, s in enumerate(SPLITS)}, _total(sums.values())
+
+
+def _linear_tensors(every: MaskedSums, chosen: list[int], fit: LinearFit, scales: np.ndarray) -> tuple[dict, dict]:
+    """Tensors of a linear model and the names that go with them."""
+    names = [every.names[i] for i in chosen]
+    values = {"features": None, "scaler_mean": every.means()[chosen], "scaler_scale": scales, "coef": fit.coefs,
+              "intercept": [fit.intercept]}
+    return values, {t: names for t in ("features", "scaler_mean", "scaler_scale", "coef")}
+
+
+def county_threshold_tune(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The linear model at every correlation threshold that changes its features, fitted on the training rows.
+
+    Gives ``n_features, corr_threshold, features, val_mse, test_mse, chosen``; the lowest validation error is
+    chosen, of equal ones that of the greater threshold. The chosen model is saved below ``out`` with its threshold.
+    """
+    by_split, every = _sums_by_split(labelled(current_rows(spark, root)))
+    candidates = every.screen() if every else []
+    if not candidates:
+        raise ValueError("no measure passes the rules for missing cells and significance; nothing to tune")
+    train, val, test = (by_split[s] for s in SPLITS)
+    if not (train and val and test):
+        raise ValueError("too few labelled rows for all parts of the split")
+    trials = []
+    for threshold in sorted({abs(r) for _, r in candidates}, reverse=True):
+        chosen = [i for i, r in candidates if abs(r) >= threshold]
+        columns, _, scales = standardised(every, every.filled()[:, chosen])
+        fit = fit_linear(train, columns)
+        trials.append((val.mean_square(fit.residual), -threshold, test.mean_square(fit.residual), chosen, fit, scales))
+    best = min(trials, key=lambda t: t[:2])
+    values, names = _linear_tensors(every, *best[3:])
+    model_store.save_version(spark, os.path.join(out or new_run_dir(spark, "county_threshold_tune"), "models"), LINEAR_MODEL,
+                             values | {"corr_threshold": [-best[1]]}, names)
+    found = [(len(chosen), -minus, [every.names[i] for i in chosen], val_mse, test_mse, trial is best)
+             for trial in trials for val_mse, minus, test_mse, chosen, *_ in [trial]]
+    return spark.createDataFrame(found, "n_features int, corr_threshold double, features array<string>, val_mse double, "
+                                        "test_mse double, chosen boolean")
+
+
+def county_model_refresh(spark: SparkSession, root: str, store: str | None = None, out: str | None = None) -> DataFrame:
+    """Retrain the linear model, keep the better of it and the newest saved one, and score all new rows with that.
+
+    Both are judged on the test rows of the split. A retrained model that wins is added to the tensor table ``store``,
+    whose models count as saved ones next time; those already saved are never changed. Both errors and the decision are
+    appended to a run log. Gives ``record_id, retrained`` and the prediction; with ``out`` predictions are written there
+    in front of the original columns.
+    """
+    records, tensors = read_table(spark, root, "county_records"), read_table(spark, root, "model_tensors")
+    home = store or os.path.join(new_run_dir(spark, "county_model_refresh"), "models")
+    try:
+        tensors = tensors.unionByName(spark.read.schema(model_store.TENSOR_SCHEMA).parquet(home).select(*tensors.columns))
+    except AnalysisException:  # nothing was stored there yet
+        pass
+    current = current_rows_of(records)
+    old, new = labelled(current), unlabelled(current)
+    by_split, every = _sums_by_split(old)
+    saved = saved_regressors(model_store.distinct_tensors(tensors), (LINEAR_MODEL,))[0][-1:]
+    test, chosen = by_split["test"], every.select() if every else []
+    errors = {"saved_mse": None, "retrained_mse": None}
+    if saved and test:
+        row = squared_errors(old.where(split_column() == "test"), TARGET, saved).first()
+        errors["saved_mse"] = row["sse"] / row["n"]
+    train = _total(s for s in (by_split["train"], by_split["val"]) if s)
+    if chosen and train and test:
+        columns, _, scales = standardised(every, every.filled()[:, chosen])
+        fit = fit_linear(train, columns)
+        errors["retrained_mse"] = test.mean_square(fit.residual)
+    wins = errors["retrained_mse"] is not None and (errors["saved_mse"] is None or errors["retrained_mse"] < errors["saved_mse"])
+    if not wins and not saved:
+        raise ValueError("no model was saved, and none could be trained")
+    if wins:
+        values, names = _linear_tensors(every, chosen, fit, scales)
+        version = model_store.save_version(spark, home, LINEAR_MODEL, values, names)
+        tensors = spark.read.schema(model_store.TENSOR_SCHEMA).parquet(home)
+    else:
+        version = saved[0].version
+    log = [(LINEAR_MODEL, version, errors["saved_mse"], errors["retrained_mse"], wins)]
+    spark.createDataFrame(log, "model string, version string, saved_mse double, retrained_mse double, retrained boolean").coalesce(
+        1).write.mode("append").parquet(work_area(spark, "run_log", "county_model_refresh") if store is None else f"{home}-log")
+    scored = new.withColumn(PREDICTED, linear_prediction(new, tensors, version))
+    if out:
+        write_predictions(scored, records.columns, out)
+    return scored.select(KEY, F.lit(wins).alias("retrained"), PREDICTED)
+
+
+def county_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far new rows have moved from what the newest saved linear model was trained on, by year and feature.
+
+    ``n, missing_ratio``, the shift of the mean and the spread, both in training deviations (null without a value), and
+    ``effect``: what the feature adds to the year's mean prediction, a missing cell adding nothing.
+    """
+    model = model_store.load_latest(read_table(spark, root, "model_tensors"), LINEAR_MODEL, [*SCALER, "coef"])
+    rows = unlabelled(current_rows(spark, root))
+    parts = list(zip(model["features"].names, model_inputs(rows, model["features"].names), model["scaler_mean"].vals.tolist(),
+                     model["scaler_scale"].vals.tolist(), model["coef"].vals.tolist()))
+    sums = rows.groupBy("report_year").agg(F.count(F.lit(1)).alias("n"), *(
+        F.struct(F.count(cleaned(c)).alias("present"), F.avg(cleaned(c)).alias("mean"), F.stddev_pop(cleaned(c)).alias("spread")).alias(f"s{i}")
+        for i, (_, c, *_) in enumerate(parts)))
+    features = [F.struct(F.lit(name).alias("feature"), (1 - F.col(f"s{i}.present") / F.col("n")).alias("missing_ratio"),
+                         ((F.col(f"s{i}.mean") - mean) / scale).alias("shift"), (F.col(f"s{i}.spread") / scale).alias("spread"),
+                         F.coalesce(coef * (F.col(f"s{i}.mean") - mean) / scale * F.col(f"s{i}.present") / F.col("n"), F.lit(0.0)).alias("effect"))
+                for i, (name, _, mean, scale, coef) in enumerate(parts)]
+    return sums.select("report_year", "n", F.explode(F.array(*features)).alias("f")).select("report_year", "f.feature", "n", *(
+        f"f.{c}" for c in ("missing_ratio", "shift", "spread", "effect")))
+
+
 def _total(parts) -> MaskedSums | None:
     total = None
     for part in parts:

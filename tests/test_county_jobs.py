@@ -126,6 +126,51 @@ def test_reduced_features_give_the_errors_of_plain_fits(spark, root, rows, out_d
         assert held.agg(error).first()[0] == pytest.approx(r.mse, rel=1e-6)
 
 
+def test_one_threshold_is_chosen_by_validation(spark, root, rows, out_dir):
+    found = county_linear.county_threshold_tune(spark, root, out=out_dir).collect()
+    y, names = rows.target_death_rate.to_numpy(float), names_of(spark, root)
+    x = rows[names].astype(float)
+    r = {c: np.corrcoef(x[c].fillna(x[c].mean()), y)[0, 1] for c in names if x[c].isna().mean() < 0.3 and x[c].std() > 0}
+    r = {c: v for c, v in r.items() if correlation_p_value(v, len(y)) < 0.05}
+    assert len(found) == len({abs(v) for v in r.values()}) and sum(f.chosen for f in found) == 1
+    part = {s: (rows.split == s).to_numpy() for s in ("train", "val", "test")}
+    for f in found:
+        assert f.features == sorted((c for c in r if abs(r[c]) >= f.corr_threshold - 1e-12), key=lambda c: (-r[c], c))
+        filled = x[f.features].fillna(x[f.features].mean()).to_numpy()
+        for split, error in (("val", f.val_mse), ("test", f.test_mse)):
+            assert error == pytest.approx(test_error(filled[part["train"]], y[part["train"]], filled[part[split]], y[part[split]]), rel=1e-6)
+    best = next(f for f in found if f.chosen)
+    assert best.val_mse == min(f.val_mse for f in found)
+    model = model_store.load_latest(spark.read.parquet(f"{out_dir}/models"), "linear_county")
+    assert model["features"].names == best.features and model["corr_threshold"].vals[0] == best.corr_threshold
+
+
+def test_the_better_model_scores_and_stays(spark, root, out_dir):
+    store = f"{out_dir}/models"
+    first = {r.record_id: tuple(r)[1:] for r in county_linear.county_model_refresh(spark, root, store, f"{out_dir}/out").collect()}
+    again = {r.record_id: tuple(r)[1:] for r in county_linear.county_model_refresh(spark, root, store).collect()}
+    assert {k: v[1] for k, v in again.items()} == pytest.approx({k: v[1] for k, v in first.items()}, rel=1e-9)
+    log = spark.read.parquet(f"{store}-log").toPandas()
+    trained = county.county_linear_train(spark, root, out=f"{out_dir}/plain").first()
+    assert {v[0] for v in first.values()} == {True} and log.retrained_mse.tolist() == pytest.approx([trained.mse] * 2, rel=1e-6)
+    assert spark.read.parquet(store).select("version").distinct().count() == log.retrained.sum()
+    assert spark.read.parquet(f"{out_dir}/out").count() == len(first)
+
+
+def test_effects_add_up_to_the_mean_prediction(spark, root):
+    found = county_linear.county_drift_report(spark, root).toPandas()
+    model = model_store.load_latest(read_table(spark, root, "model_tensors"), "linear_county")
+    new = county.unlabelled(county.current_rows(spark, root)).toPandas().merge(county.county_linear_score(spark, root).toPandas())
+    for year, part in new.groupby("report_year"):
+        mine = found[found.report_year == year].set_index("feature")
+        assert model["intercept"].vals[0] + mine.effect.sum() == pytest.approx(part.predicted_target_death_rate.mean())
+        for i, c in enumerate(model["features"].names):
+            x, scale = part[c].astype(float), model["scaler_scale"].vals[i]
+            assert mine.missing_ratio[c] == pytest.approx(x.isna().mean()) and mine.n[c] == len(x)
+            assert mine["shift"][c] == pytest.approx((x.mean() - model["scaler_mean"].vals[i]) / scale)
+            assert mine.spread[c] == pytest.approx(x.std(ddof=0) / scale)
+
+
 def test_nothing_to_fit_is_an_error(spark, root, out_dir):
     read_table(spark, root, "county_records").where("false").write.parquet(f"{out_dir}/county_records.parquet")
     with pytest.raises(ValueError, match="no feature"):

@@ -105,3 +105,19 @@ def test_models_without_a_needed_tensor_are_named(spark, root, out_dir):
     tensors.where("not (model = 'gcn2_graph' and tensor = 'conv2.bias')").write.parquet(f"{out_dir}/model_tensors.parquet")
     with pytest.raises(model_store.MissingTensorError, match="gcn2_graph: conv2.bias"):
         models.model_load_latest(spark, out_dir)
+
+
+def test_training_scans_come_in_eight_orientations(spark, root, out_dir):
+    found = scans.scan_training_set(spark, root, out=out_dir).toPandas()
+    plain = {(r.split, r.stem): r for r in scans.scan_prepare(spark, root).collect()}
+    for (split, stem), part in found.groupby(["split", "stem"]):
+        r = plain.pop((split, stem))
+        assert sorted(part.orientation) == list(range(8 if split == "train" else 1))
+        part = part.set_index("orientation")
+        assert len({tuple(np.sort(p)) for p in part.pixels}) == 1 and len({m.sum() for m in part["mask"]}) == 1
+        if r.height == 64:
+            image = np.array(r.pixels, np.float32).reshape(3, 64, 64)
+            assert np.allclose(part.pixels[0], image.reshape(-1)) and part["mask"][0].tolist() == list(r.mask)
+            if split == "train":  # mirrored, then turned clockwise once: rows become columns from the right
+                assert np.allclose(part.pixels[5].reshape(3, 64, 64), np.swapaxes(image[:, ::-1, ::-1], 1, 2))
+    assert not plain and spark.read.parquet(out_dir).count() == len(found)
