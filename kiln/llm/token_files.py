@@ -38,25 +38,38 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.full.encode_special_tokens = self.plain.encode_special_tokens = True
-        # Words of the letters a-z pass both steps unchanged.
-        self.plain.normalizer = self.plain.pre_tokenizer = None
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.full, self.plain, self.latin = (Tokenizer.from_file(path) for _ in range(3))
+        for encoder in (self.full, self.plain, self.latin):
+            encoder.encode_special_tokens = True
+        # Words of the letters a-z pass both steps unchanged, other small Latin letters only have their bytes renamed.
+        self.plain.normalizer = self.plain.pre_tokenizer = self.latin.normalizer = None
+        self.latin.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(i) for i in range(0xDF, 0x100) if chr(i).isalpha()]
+        given = [*letters, "".join(letters)]
+        self.renames = (self.full.encode(given, is_pretokenized=True, add_special_tokens=False).ids
+                        == self.latin.encode(given, is_pretokenized=True, add_special_tokens=False).ids)
         self.size = self.full.get_vocab_size()
         # Where the vocabulary parts letters from punctuation anyway, words are cut there, so that fewer differ.
         spans = [span for _, span in self.full.pre_tokenizer.pre_tokenize_str("ab,.c")] if self.full.pre_tokenizer else []
         self.cuts = spans == [(0, 2), (2, 4), (4, 5)]
         self._clear()
 
+    def _step(self, word: str) -> int:
+        """Which encoder does for a word: 0 the full one, 1 that for a-z, 2 that for small Latin letters."""
+        if not word.isalpha():
+            return 0
+        return 1 if word.isascii() else 2 if self.renames and word.islower() and max(word) <= "ÿ" else 0
+
     def _clear(self) -> None:
         self.keys = np.empty(0, np.uint64)
         self.first, self.count, self.ids = (np.empty(0, np.int64) for _ in range(3))
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        plain = np.fromiter((w.isascii() and w.isalpha() for w in words), bool, len(words))
-        for encoder, chosen in ((self.plain, np.flatnonzero(plain)), (self.full, np.flatnonzero(~plain))):
+        steps = np.fromiter(map(self._step, words), np.int8, len(words))
+        for step, encoder in enumerate((self.full, self.plain, self.latin)):
+            chosen = np.flatnonzero(steps == step)
             if not len(chosen):
                 continue
             found = encoder.encode([words[i] for i in chosen], is_pretokenized=True, add_special_tokens=False)

@@ -27,6 +27,9 @@ _KIND = np.full(256, _OTHER, dtype=np.uint8)
 _KIND[list(SPACES)] = 0
 _KIND[97:123] = _LETTER
 _KIND[[i for i in range(33, 127) if not chr(i).isalnum() and chr(i) != "'"]] = _MARK
+_ACCENTED = np.zeros(256, dtype=bool)  # second bytes of such letters in UTF-8
+_ACCENTED[0x9F:0xC0] = True
+_ACCENTED[0xB7] = False  # the division sign
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -109,11 +112,15 @@ def _hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def cut_at_marks(words: Words) -> Words:
-    """Words of lower-case ASCII letters and punctuation, cut wherever one follows the other.
+    """Words of lower-case letters and ASCII punctuation, cut wherever one follows the other.
 
-    Words with an apostrophe, a digit, a capital or a character beyond ASCII stay whole.
+    Letters are those from a to z and from sharp s to y with diaeresis. Words with an apostrophe, a digit, a
+    capital or any other character stay whole.
     """
     kind = _KIND[words.data]
+    lead = np.flatnonzero(words.data[:-1] == 0xC3)
+    lead = lead[_ACCENTED[words.data[lead + 1]]]
+    kind[lead] = kind[lead + 1] = _LETTER
     whole = np.concatenate(([0], np.cumsum(kind == _OTHER)))
     cuts = np.flatnonzero((kind[1:] ^ kind[:-1]) == _LETTER ^ _MARK) + 1
     at = np.searchsorted(words.starts, cuts, side="right") - 1

@@ -25,4 +25,5 @@ def odd_texts():
         words = texts[i].split(" ")
         words[rng.randrange(len(words))] = "edited"
         texts += [" ".join(words), texts[i].replace(" ", "\n\t", 3), texts[i + 20] + " " + passage]
-    return texts + [None, "", " \n ", "one", "one", "One", "a b", "word " * 3000, None]
+    return texts + [None, "", " \n ", "one", "one", "One", "a b", "word " * 3000, None,
+                    "Été, naïve?! ÉTÉ e\u0301t\u00e9. «là»... a×b÷c ß-ÿ µm ªº it's 3.5 x2, (a)b;c, 中文,字 Œuvre, ĳ!"]
