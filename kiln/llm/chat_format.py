@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.ordered import in_order
 from kiln.session import cut_lineage, read_table, ship_package
 
 ROLES = ("system", "user", "assistant")
@@ -135,8 +136,9 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     ship_package(turns.sparkSession)
     rows = turns.select(F.col(conv_col).cast("long").alias("conv"), F.col(turn_col).cast("long").alias("turn"),
                         F.lower(F.trim(F.col(role_col))).alias("role"), F.col(text_col).alias("text")).distinct()
-    rows = rows.withColumn("block", F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).cast("long"))
-    order = ("conv", "block", "turn", "role", "text")
+    # Blocks follow places in the sorted table, so turns that share a number, or have none, can't fill one.
+    rows = in_order(rows, ["conv", "turn", "role", "text"], "chat-format").withColumn("block", F.floor(F.col("place") / BLOCK_TURNS))
+    order = ("conv", "block", "place")
     blocks = rows.repartition("conv", "block").sortWithinPartitions(*order).select("conv", "block", "role")
     state = pa.list_(pa.list_(pa.int64()))
     costs = blocks.mapInArrow(
@@ -147,7 +149,7 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         "conv long, block long, start long, end long, cost long")
     states = cut_lineage(states).withColumnsRenamed({"conv": "of", "block": "part"})
     chosen = rows.join(states, F.col("conv").eqNullSafe(F.col("of")) & (F.col("block") == F.col("part")))
-    ready = chosen.repartition("conv", "block").sortWithinPartitions(*order).drop("of", "part")
+    ready = chosen.repartition("conv", "block").sortWithinPartitions(*order).drop("of", "part", "place")
     text = pa.string()
     schema = pa.schema([("conv", pa.int64()), ("turn", pa.int64()), ("given", text), ("role", text), ("action", text),
                         ("cost", pa.int64()), ("rendered", text)])

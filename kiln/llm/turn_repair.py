@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.session import cut_lineage, new_run_dir, ship_package
+from kiln.llm.ordered import in_order
+from kiln.session import cut_lineage, ship_package
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 COSTS = {KEEP: 0, REROLE: 2, DELETE: 3, INSERT: 2}
@@ -296,17 +297,12 @@ class RepairedTurns:
     """
 
     def __init__(self, turns: DataFrame):
-        spark = turns.sparkSession
-        ship_package(spark)
+        ship_package(turns.sparkSession)
         key = ["conv", "turn", "role", "text"]
         rows = turns.select(F.col("conv_id").cast("long").alias("conv"), F.col("turn").cast("long").alias("turn"),
                             *(F.coalesce(F.col(c), F.lit(" ")).alias(c) for c in ("role", "text")))
-        # The sorted turns are written once: their numbers must be the same for all that reads them.
-        path = new_run_dir(spark, "turn-repair")
-        (rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).repartitionByRange(*key).sortWithinPartitions(*key)
-         .withColumn("place", F.monotonically_increasing_id()).withColumn("content", F.unhex(F.sha2("text", 256)))
-         .write.parquet(path))
-        self.turns = spark.read.parquet(path)
+        counted = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+        self.turns = in_order(counted.withColumn("content", F.unhex(F.sha2("text", 256))), key, "turn-repair")
         said = {"conv": "of", "role": "by", "content": "words"}
         repeated = self.turns.groupBy(*said).agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where(
             "n > 1").withColumnsRenamed(said)

@@ -177,3 +177,39 @@ def test_empty_tables_give_empty_results(documents, out_dir):
                   byte_bpe.encode_texts(docs, os.path.join(path, "byte_bpe_multi_50k.tiktoken")),
                   token_files.write_token_files(docs, out_dir, os.path.join(path, "word_bpe_49k.json"))):
         assert found.count() == 0
+
+
+def test_each_piece_goes_into_the_tightest_bin_without_conflict():
+    import random
+
+    rng = random.Random(1)
+    capacity, n = 100, 600
+    lengths = [rng.randint(1, capacity) for _ in range(n)]
+    sources = [rng.choice([None, *range(12)]) for _ in range(n)]
+    groups = [rng.choice([None, *range(60)]) for _ in range(n)]
+    room, held = {}, defaultdict(list)
+    bins = packing.pack_block(lengths, sources, groups, capacity)
+    for i in sorted(range(n), key=lambda i: (-lengths[i], i)):
+        def fits(b, i=i):
+            return room[b] >= lengths[i] and not any(
+                sources[i] is not None and sources[i] == sources[j] or groups[i] is not None and groups[i] == groups[j] for j in held[b])
+
+        tightest = min((room[b] for b in room if fits(b)), default=None)
+        assert (bins[i] in room and fits(bins[i]) and room[bins[i]] == tightest) if tightest is not None else bins[i] not in room
+        room[bins[i]] = room.get(bins[i], capacity) - lengths[i]
+        held[bins[i]].append(i)
+
+
+def test_licence_phrases_are_counted_wherever_they_stand(documents):
+    import random
+
+    rng = random.Random(5)
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    words = sorted({w for p in phrases for w in p} | {"x", "é", "7"})
+    texts = ["".join(rng.choice(words).upper() + rng.choice([" ", "-", ".\n", "\x7f"]) for _ in range(rng.randint(0, 60))) for _ in range(200)]
+    for r in license_scan.scan_licences(documents(texts)).collect():
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id]))
+        places = [(i, label) for p, label in phrases.items() for i in range(len(found)) if tuple(found[i:i + len(p)]) == p]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (
+            len(found), len(places), min(places)[0] if places else None, max(places)[0] if places else None,
+            ",".join(sorted({label for _, label in places})))

@@ -64,3 +64,31 @@ def test_long_conversations_are_legal_across_blocks(spark):
     said = [chat_format.ROLES.index(r) for r in re.findall(r"<\|(\w+)\|>", "".join(r.rendered for r in rows))]
     assert all(b in chat_format.NEXT[a] for a, b in zip([chat_format.START, *said], said))
     assert chat_format.format_chats(turns.where("false")).count() == 0
+
+
+def test_turns_without_a_number_fill_no_block(spark):
+    rng = random.Random(8)  # made-up turns of no conversation and without numbers
+    roles = [rng.choice(["user", "assistant", "bot"]) for _ in range(2 * chat_format.BLOCK_TURNS + 9)]
+    turns = spark.createDataFrame([(None, None, r, f"{i:05}") for i, r in enumerate(roles)],
+                                  "conv_id long, turn long, role string, text string")
+    found = chat_format.format_chats(turns).collect()
+    given = [r for r, _ in sorted(zip(roles, range(len(roles))))]
+    assert len(found) == len(roles) and {r.repair_cost for r in found} == {min(chat_format.repair(given)[0])}
+
+
+def test_verdicts_equal_plain_rules(spark):
+    rng = random.Random(2)  # made-up addresses
+    parts = ["net", "org", "com", "example", "a", "Example", "de", "en", "fr", "x", "casino", ""]
+    urls = ["".join([rng.choice(["http://", "ftp://", "://", ""]), ".".join(rng.choices(parts, k=rng.randint(1, 4))),
+                     *(f"/{rng.choice(parts)}" for _ in range(rng.randint(0, 3))), rng.choice(["", "?q=/x", "#a/b", "/?://"])])
+            for _ in range(1500)]
+    rules = {("net", "/"): "block", ("example.net", "/en/"): "allow", ("example.com", "/de/"): "block", ("org", "/fr/"): "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in url_filter.judge_urls(pages, url_filter.SITE_RULES, ()).collect():
+        url = urls[r.page_id]
+        rest = url.split("://", 1)[1] if "://" in url else ""
+        host = re.split("[/?#]", rest)[0]
+        path, host = re.split("[?#]", rest[len(host):])[0], host.lower()
+        fit = [(h + p, v) for (h, p), v in rules.items() if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        rule, verdict = max(fit, key=lambda f: len(f[0]), default=(None, "allow"))
+        assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict), url
