@@ -160,8 +160,11 @@ def link_region(names: list[int], sets: list[np.ndarray], percent: int) -> list[
 
 
 def _range_meetings(points: DataFrame) -> DataFrame:
-    """Edges ``a, b`` that join all points with a range key in common."""
-    held = points.select("point", F.explode("keys").alias("key"))
+    """Edges ``a, b`` that join all points with a range key in common.
+
+    Copies are the same point, so however many there are, each key gets it once; most repeats go before the shuffle.
+    """
+    held = points.select("point", F.explode("keys").alias("key")).distinct()
     return held.selectExpr(
         "point as a", "first(point) over (partition by key order by point rows unbounded preceding) as b").where("a <> b")
 
