@@ -54,6 +54,10 @@ class WordEncoder:
         # Where the vocabulary parts letters from punctuation anyway, words are cut there, so that fewer differ.
         spans = [span for _, span in self.full.pre_tokenizer.pre_tokenize_str("ab,.c")] if self.full.pre_tokenizer else []
         self.cuts = spans == [(0, 2), (2, 4), (4, 5)]
+        vocabulary, suffix = self.full.get_vocab(), getattr(self.full.model, "end_of_word_suffix", None)
+        self.last = np.zeros(1 + max(vocabulary.values(), default=0), bool)  # tokens that end a word
+        if suffix:
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._clear()
 
     def _step(self, word: str) -> int:
@@ -63,22 +67,35 @@ class WordEncoder:
         return 1 if word.isascii() else 2 if self.renames and word.islower() and max(word) <= "ÿ" else 0
 
     def _clear(self) -> None:
-        self.keys = np.empty(0, np.uint64)
-        self.first, self.count, self.ids = (np.empty(0, np.int64) for _ in range(3))
+        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.first, self.count = np.empty(0, np.int64), np.empty(0, np.int64)  # by slot, in the order of learning
+        self.ids, self.used = np.empty(1 << 16, np.uint32), 0
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
+        """Append the ids of new words to the memory, in the order given."""
         steps = np.fromiter(map(self._step, words), np.int8, len(words))
+        firsts, counts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         for step, encoder in enumerate((self.full, self.plain, self.latin)):
             chosen = np.flatnonzero(steps == step)
             if not len(chosen):
                 continue
-            found = encoder.encode([words[i] for i in chosen], is_pretokenized=True, add_special_tokens=False)
-            count = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chosen))
-            first = len(self.ids) + np.cumsum(count) - count
-            at = np.searchsorted(self.keys, hashes[chosen])
-            self.keys = np.insert(self.keys, at, hashes[chosen])
-            self.first, self.count = np.insert(self.first, at, first), np.insert(self.count, at, count)
-            self.ids = np.concatenate((self.ids, np.array(found.ids, np.int64)))
+            given = words if len(chosen) == len(words) else [words[i] for i in chosen.tolist()]
+            ids, stops = np.empty(0, np.uint32), ()
+            if step:
+                ids = np.array(encoder.encode_batch_fast([given], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+                stops = np.flatnonzero(self.last[ids]) + 1
+            if len(stops) == len(chosen):  # such a word has at most one last token, so each has its own
+                count = np.diff(stops, prepend=0)
+            else:
+                found = encoder.encode(given, is_pretokenized=True, add_special_tokens=False)
+                ids = np.array(found.ids, np.uint32)
+                count = np.bincount(np.array(found.word_ids, np.int64), minlength=len(chosen))
+            firsts[chosen], counts[chosen] = self.used + np.cumsum(count) - count, count
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate((self.ids[:self.used], np.empty(self.used + len(ids), np.uint32)))
+            self.ids[self.used:self.used + len(ids)] = ids
+            self.used += len(ids)
+        self.first, self.count = np.concatenate((self.first, firsts)), np.concatenate((self.count, counts))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each text has."""
@@ -87,14 +104,19 @@ class WordEncoder:
         if self.cuts:
             words = cut_at_marks(words)
         keys, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys, assume_unique=True) if len(self.keys) else np.ones(len(keys), bool)
+        at = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, np.uint64(0))[at] != keys
+        new |= at == len(self.keys)
         if new.any():
-            raw = words.data.tobytes()
-            self._learn(keys[new], [raw[words.starts[i]:words.ends[i]].decode() for i in where[new]])
-        at = np.searchsorted(self.keys, keys)[inverse]
-        count = self.count[at]
+            raw, chosen, slots = words.data.tobytes(), where[new], len(self.first)
+            self._learn([raw[a:b].decode() for a, b in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())])
+            self.slots = np.insert(self.slots, at[new], np.arange(slots, len(self.first)))
+            self.keys = np.insert(self.keys, at[new], keys[new])
+            at += np.cumsum(new) - new  # every new key before moved this one on
+        slots = self.slots[at]
+        count = self.count[slots][inverse]
         total = np.concatenate(([0], np.cumsum(count)))
-        ids = self.ids[np.repeat(self.first[at] - total[:-1], count) + np.arange(total[-1])]
+        ids = self.ids[np.repeat(self.first[slots][inverse] - total[:-1], count) + np.arange(total[-1])]
         return ids, np.diff(total[words.firsts])
 
 
