@@ -15,6 +15,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,10 @@ class Encoder(dict):
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-_ENCODERS: dict[str, Encoder] = {}
+@lru_cache(maxsize=1)
+def shared_encoder(ranks_path: str) -> Encoder:
+    """One encoder a worker process, which keeps its memory from task to task."""
+    return Encoder(read_ranks(ranks_path))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -75,9 +79,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if ranks_path not in _ENCODERS:
-            _ENCODERS[ranks_path] = Encoder(read_ranks(ranks_path))
-        encoder = _ENCODERS[ranks_path]
+        encoder = shared_encoder(ranks_path)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)

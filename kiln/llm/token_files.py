@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -179,7 +180,10 @@ class _Writer:
         self.sink.close()
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder a worker process, which keeps its memory from task to task."""
+    return WordEncoder(path)
 
 
 def write_token_files(docs: DataFrame, out: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -197,9 +201,7 @@ def write_token_files(docs: DataFrame, out: str, tokenizer: str, id_col: str = "
     ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _ENCODERS:
-            _ENCODERS[tokenizer] = WordEncoder(tokenizer)
-        encoder, task = _ENCODERS[tokenizer], TaskContext.get()
+        encoder, task = shared_encoder(tokenizer), TaskContext.get()
         filesystem, folder = fs.FileSystem.from_uri(out if "://" in out else os.path.abspath(out))
         filesystem.create_dir(folder)
         name = f"tokens-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
