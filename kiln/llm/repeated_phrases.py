@@ -16,6 +16,7 @@ A passage is a run of windows of ``WINDOW`` words. Three steps find them in all
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -28,6 +29,8 @@ from kiln.session import read_table, ship_package
 
 WINDOW = 13
 ANCHOR = 5
+FREQUENT = 0.001  # keys with a larger share of all rows are dealt over several groups
+GROUPS = 1024
 _LAST_ID = (1 << 63) - 1
 
 
@@ -57,13 +60,15 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _rows(ids[new], anchors[new], "anchor")
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(often: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows with a shared anchor; a frequent window has one of the anchors ``often``."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part.column("text"))
             first, hashes, anchors = windows(words)
             shared = np.isin(anchors, np.asarray(part.column("anchors").flatten()).view(np.uint64))
-            yield _rows(np.asarray(part.column("id"))[words.owner()[first[shared]]], hashes[shared], "window")
+            found = _rows(np.asarray(part.column("id"))[words.owner()[first[shared]]], hashes[shared], "window")
+            yield found.append_column("frequent", pa.array(np.isin(anchors[shared].view(np.int64), often)))
 
 
 def _passages(starts: np.ndarray) -> list[tuple[int, int]]:
@@ -125,6 +130,25 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield out.append_column("n_words", pa.array(np.diff(words.firsts))).append_column("n_removed", pa.array(removed))
 
 
+def _frequent(rows: DataFrame, key: str) -> list[int]:
+    """A thousand keys at most, with every one among them that over ``FREQUENT`` of the rows have."""
+    return rows.freqItems([key], FREQUENT).first()[0]
+
+
+def _repeats(rows: DataFrame, key: str) -> DataFrame:
+    """The rows ``id, key`` whose key a smaller id has too, and a smaller id as ``source``.
+
+    Rows of keys marked ``frequent`` are dealt over groups, so that no task gets all of them. All but the smallest id
+    of a group are then known to be repeats; the smallest ones are compared with each other.
+    """
+    # Both uses read this one shuffle, as long as they take the same columns of it and filter nothing below it.
+    dealt = rows.select("id", key, F.when(F.col("frequent"), F.pmod(F.xxhash64("id"), F.lit(GROUPS))).alias("deal")).repartition(key, "deal")
+    first = "first(id) over (partition by {} order by id rows unbounded preceding) as source"
+    heads = dealt.groupBy(key, "deal").agg(F.min("id").alias("id"), F.max("deal").alias("dealt")).where("dealt is not null")
+    return dealt.selectExpr("id", key, first.format(f"{key}, deal")).union(
+        heads.selectExpr("id", key, first.format(key))).where("source < id")
+
+
 def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the passages of smaller ids, and with ``n_words`` and ``n_removed``.
 
@@ -142,20 +166,24 @@ def strip_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Both joins below read this one shuffle, as long as they take the same columns of it.
     dealt = rows.repartition("id")
 
-    copies = rows.selectExpr("id as copy", "content as same", "first(id) over (partition by content order by id rows unbounded preceding) as source").where(
-        "source < copy").distinct()
+    contents = rows.select("id", "content")
+    copies = _repeats(contents.withColumn("frequent", F.col("content").isin(_frequent(contents, "content"))), "content").select(
+        F.col("id").alias("copy"), F.col("content").alias("same"), "source").distinct()
     # Compared by a condition that is no join key, so that the documents stay where they are.
     is_copy = (F.col("id") == F.col("copy")) & (F.col("content").bitwiseXOR(F.col("same")) == 0)
 
     anchors = rows.select("id", "text").mapInArrow(_anchors, "id long, anchor long")
-    shared = anchors.selectExpr(
-        "id", "anchor", "lag(id) over (partition by anchor order by id) as before",
-        "lead(id) over (partition by anchor order by id) as after").where("before <> id or after <> id")
+    # Frequent anchors count as shared without a look at their rows, which are dealt over many groups.
+    often = _frequent(anchors, "anchor")
+    shared = anchors.withColumn("frequent", F.col("anchor").isin(often)).withColumn("deal", F.when(F.col("frequent"), F.col("id"))).selectExpr(
+        "id", "anchor", "frequent", "lag(id) over (partition by anchor, deal order by id) as before",
+        "lead(id) over (partition by anchor, deal order by id) as after").where("frequent or before <> id or after <> id")
     shared = shared.groupBy(F.col("id").alias("of")).agg(F.collect_list("anchor").alias("anchors"))
-    found = dealt.join(copies, is_copy, "left_anti").join(
-        shared, F.col("id") == F.col("of")).mapInArrow(_candidates, "id long, window long")
-    first = found.selectExpr("id", "window", "first(id) over (partition by window order by id rows unbounded preceding) as source")
-    known = first.where("source < id").groupBy(F.col("id").alias("of")).agg(F.collect_list("window").alias("windows"))
+    # An anti join would be moved below the shuffle of the texts, which could then not be shared.
+    found = dealt.join(copies, is_copy, "left").where("copy is null").join(
+        shared, F.col("id") == F.col("of")).mapInArrow(partial(_candidates, np.array(often, np.int64)),
+                                                       "id long, window long, frequent boolean")
+    known = _repeats(found, "window").groupBy(F.col("id").alias("of")).agg(F.collect_list("window").alias("windows"))
 
     ready = dealt.join(known, F.col("id") == F.col("of"), "left").join(copies, is_copy, "left").drop(
         "of", "copy", "same", "content")
