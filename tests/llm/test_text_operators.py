@@ -67,6 +67,13 @@ def test_repeated_passages_are_cut_from_later_documents(documents, odd_texts):
     assert sorted((r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in found.collect()) == expected
 
 
+def test_a_passage_of_many_documents_stays_in_the_first_one_only(documents):
+    common = " ".join(f"common{k}" for k in range(14))
+    texts = [" ".join(f"own{i}x{k}" for k in range(30)) + (f" {common}" if i % 3 == 1 else "") for i in range(300)]
+    found = {r.doc_id: r.n_removed for r in repeated_phrases.strip_repeats(documents(texts)).collect()}
+    assert found == {i: 14 if i % 3 == 1 and i > 1 else 0 for i in range(300)}
+
+
 def test_measures_and_frequent_lines(documents, odd_texts):
     found = {r.doc_id: r for r in quality_rules.judge_documents(documents(odd_texts)).collect()}
     for i, text in enumerate(odd_texts):
