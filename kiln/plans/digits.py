@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.pixels import resize_udf
+from kiln.functions.pixels import resize_images
 from kiln.operators import images as I
 from kiln.operators.classification import argmax, evaluate_scored, explode_scores, roc_points, softmax
 from kiln.session import cut_lineage, read_table, ship_package
@@ -61,8 +61,7 @@ def digit_test_sample(spark: SparkSession, root: str, fraction: float = 0.1, see
 def digit_resize(spark: SparkSession, root: str, size: int = 32) -> DataFrame:
     """Every valid digit, whatever its stored size, scaled bilinearly to size x size."""
     ship_package(spark)
-    return _valid(spark, root).select("image_id", F.lit(size).alias("size"),
-                                      resize_udf(size)("pixels", "height", "width").alias("pixels"))
+    return resize_images(_valid(spark, root), "image_id", size)
 
 
 def score_dense(valid: DataFrame, params=None, mean: float = I.TRAIN_MEAN,

@@ -1,10 +1,15 @@
 """Pixel decoding, resizing, masks and segmentation scores."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.functions.pixels import gray_bytes, interpolation_matrix, resize_udf
+from kiln.functions.pixels import (PIECE_VALUES, bytes_to_ints, gray_bytes, interpolation_matrix, resize_udf,
+                                   resized_pieces)
 from kiln.operators import images as I
 
 
@@ -86,3 +91,12 @@ def test_splitting_digits_shuffles_no_pixels(spark, data_root):
     plan = I.valid_digits(digits).select("image_id", "split")._jdf.queryExecution().executedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate" in line]
     assert grouped and not any("pixels" in line for line in grouped)
+
+
+def test_enlarged_digits_are_handed_on_in_pieces():
+    n = 50
+    batch = pd.DataFrame({"id": range(n), "pixels": [bytes([i]) * 784 for i in range(n)], "height": 28, "width": 28})
+    parts = list(resized_pieces(iter([batch]), "id", 224))
+    assert max(len(p) for p in parts) * 224 * 224 <= PIECE_VALUES
+    assert [i for p in parts for i in p["id"]] == list(range(n))
+    assert all((x == i).all() and len(x) == 224 * 224 for p in parts for i, x in zip(p["id"], p["pixels"]))
