@@ -93,6 +93,12 @@ def test_splitting_digits_shuffles_no_pixels(spark, data_root):
     assert grouped and not any("pixels" in line for line in grouped)
 
 
+def test_pixel_lists_are_made_from_the_arrow_column():
+    data = pa.array([b"\x00\xff", None, b"", b"\x07"], pa.binary())
+    assert bytes_to_ints.func(data).to_pylist() == [[0, 255], None, [], [7]]
+    assert bytes_to_ints.func(data.slice(1, 3)).to_pylist() == [None, [], [7]]
+
+
 def test_enlarged_digits_are_handed_on_in_pieces():
     n = 50
     batch = pd.DataFrame({"id": range(n), "pixels": [bytes([i]) * 784 for i in range(n)], "height": 28, "width": 28})
