@@ -106,3 +106,16 @@ def test_enlarged_digits_are_handed_on_in_pieces():
     assert max(len(p) for p in parts) * 224 * 224 <= PIECE_VALUES
     assert [i for p in parts for i in p["id"]] == list(range(n))
     assert all((x == i).all() and len(x) == 224 * 224 for p in parts for i, x in zip(p["id"], p["pixels"]))
+
+
+def test_decoded_scans_are_handed_on_in_pieces():
+    n, side = 30, 256
+    image = np.tile(np.array([0, 51, 255], dtype=np.uint8), side * side).tobytes()
+    batch = pd.DataFrame({"split": "train", "stem": [str(i) for i in range(n)], "height": side, "width": side,
+                          "image_data": [image] * n, "mask_data": [bytes([127, 128]) * (side * side // 2)] * n, "mask_channels": 1})
+    parts = list(I.decode_scans(iter([batch])))
+    assert max(len(p) for p in parts) * 3 * side * side <= PIECE_VALUES
+    assert [s for p in parts for s in p["stem"]] == list(batch["stem"])
+    first = parts[0].iloc[0]
+    assert np.array_equal(first["pixels"].reshape(3, -1)[:, 0], np.array([0, 0.2, 1], dtype=np.float32))
+    assert list(first["mask"][:4]) == [0, 1, 0, 1]
