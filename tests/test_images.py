@@ -119,3 +119,14 @@ def test_decoded_scans_are_handed_on_in_pieces():
     first = parts[0].iloc[0]
     assert np.array_equal(first["pixels"].reshape(3, -1)[:, 0], np.array([0, 0.2, 1], dtype=np.float32))
     assert list(first["mask"][:4]) == [0, 1, 0, 1]
+
+
+def test_scoring_holds_few_digits_as_numbers():
+    pixels = pd.Series([bytes([i % 256]) * 784 for i in range(10000)])
+    score = I.dense_logits_udf().func
+    tracemalloc.start()
+    logits = score(pixels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10000 * 784 * 8      # less than all digits as numbers once
+    assert len(logits) == 10000 and np.allclose(logits[9999], score(pixels[9999:])[0])
