@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from kiln.functions.pixels import byte_values
 from kiln.session import ship_package
 
 IDX_IMAGES = 0x00000803  # unsigned bytes, three dimensions
@@ -83,6 +84,7 @@ class Range(InputPartition):
 class IdxReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path, self.labels = options["path"], options.get("labels")
+        self.numbers = options.get("numbers") == "true"
 
     def _pairs(self) -> list[tuple[str, str | None]]:
         """Image files and their label files; in a folder they are told by name, and labels may be missing."""
@@ -120,36 +122,40 @@ class IdxReader(DataSourceReader):
         for at, data in zip(range(partition.start, partition.stop, BATCH_RECORDS), pixels):
             n = len(data) // images.size
             offsets = pa.py_buffer(np.arange(n + 1, dtype=np.int32) * images.size)
+            pixel = pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(data)])
             label = pa.array(np.frombuffer(next(labels), np.uint8).astype(np.int32)) if labels else pa.nulls(n, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard] * n, pa.string()), pa.array(np.arange(at, at + n)), *(pa.array([s] * n, pa.int32()) for s in images.shape),
-                 pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(data)]), label],
+                 byte_values(pixel) if self.numbers else pixel, label],
                 ["shard", "ordinal", "height", "width", "pixels", "label"])
         if labels:
             next(labels, None)  # a packed file is checked at its end
 
 
 class IdxSource(DataSource):
-    """``spark.read.format("idx").option("labels", label_file).load(image_file)``, or ``load(folder)``."""
+    """``spark.read.format("idx").option("labels", label_file).load(image_file)``, or ``load(folder)``.
+
+    With the option ``numbers`` set to true, pixels are lists of integers instead of bytes."""
 
     @classmethod
     def name(cls) -> str:
         return "idx"
 
     def schema(self) -> str:
-        return SCHEMA
+        return SCHEMA.replace("binary", "array<int>") if self.options.get("numbers") == "true" else SCHEMA
 
     def reader(self, schema) -> IdxReader:
         return IdxReader(self.options)
 
 
-def read_idx(spark: SparkSession, path: str, labels: str | None = None) -> DataFrame:
+def read_idx(spark: SparkSession, path: str, labels: str | None = None, numbers: bool = False) -> DataFrame:
     """``shard, ordinal, height, width, pixels, label`` of every image at ``path``, a file or a folder.
 
     ``ordinal`` is the 0-based place in the file. Labels come from the file ``labels``, or in a folder from the file
     named alike. A wrong header or length and counts that differ fail the job, naming the file.
+    With ``numbers`` the reading task itself turns pixels into lists of integers, which saves a second Python process a task.
     """
     ship_package(spark)
     spark.dataSource.register(IdxSource)
-    reader = spark.read.format("idx")
+    reader = spark.read.format("idx").option("numbers", numbers)
     return (reader.option("labels", labels) if labels else reader).load(path)

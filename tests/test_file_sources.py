@@ -222,6 +222,13 @@ def test_one_idx_file_is_read_by_many_tasks(spark, tmp_path):
     assert rows.crc.tolist() == [zlib.crc32(p.tobytes()) for p in pixels]
 
 
+def test_idx_pixels_become_numbers_where_they_are_read(spark, tmp_path):
+    pixels = np.random.default_rng(4).integers(0, 256, (5, 2, 3), dtype=np.uint8)
+    found = idx.read_idx(spark, _write(tmp_path / "a", idx.IDX_IMAGES, pixels), numbers=True)
+    assert dict(found.dtypes)["pixels"] == "array<int>"
+    assert [r["pixels"] for r in found.orderBy("ordinal").collect()] == pixels.reshape(5, 6).tolist()
+
+
 def test_idx_files_that_are_wrong_are_named(spark, tmp_path):
     pixels, labels = np.zeros((5, 2, 2), np.uint8), np.zeros(4, np.uint8)
     images = _write(tmp_path / "images", idx.IDX_IMAGES, pixels)
